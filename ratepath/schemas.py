@@ -1,0 +1,84 @@
+"""Schemas of the record kinds the library reads and writes.
+
+All ids are strings compared byte for byte; ratings and edge weights are
+32-bit integers; route costs are summed in 64 bits.
+"""
+
+from pyspark.sql import types as T
+
+ENTRY = T.StructType(
+    [T.StructField("item_id", T.StringType()), T.StructField("rating", T.IntegerType())]
+)
+
+RATINGS = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
+        T.StructField("item_id", T.StringType()),
+        T.StructField("rating", T.IntegerType()),
+    ]
+)
+
+HISTORIES = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
+        T.StructField("items", T.ArrayType(ENTRY)),
+        T.StructField("n_items", T.IntegerType()),
+    ]
+)
+
+CO_RATING = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
+        T.StructField("rating_1", T.IntegerType()),
+        T.StructField("rating_2", T.IntegerType()),
+    ]
+)
+
+CO_RATINGS = T.StructType(
+    [
+        T.StructField("item_1", T.StringType()),
+        T.StructField("item_2", T.StringType()),
+        T.StructField("co_ratings", T.ArrayType(CO_RATING)),
+    ]
+)
+
+EDGES = T.StructType(
+    [
+        T.StructField("src", T.StringType()),
+        T.StructField("dst", T.StringType()),
+        T.StructField("weight", T.IntegerType()),
+    ]
+)
+
+PATHS = T.StructType(
+    [
+        T.StructField("node", T.StringType()),
+        T.StructField("distance", T.LongType()),
+        T.StructField("path", T.ArrayType(T.StringType())),
+    ]
+)
+
+REPORT = T.StructType(
+    [
+        T.StructField("node", T.StringType()),
+        T.StructField("distance", T.LongType()),
+        T.StructField("path", T.StringType()),
+    ]
+)
+
+LINES = T.StructType(
+    [
+        T.StructField("file", T.StringType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
+REJECTS = T.StructType(
+    [
+        T.StructField("file", T.StringType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
