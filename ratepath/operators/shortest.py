@@ -61,6 +61,7 @@ class Relaxed:
     state: DataFrame  # source, node, distance, hops, via, path (nulls when unreached)
     rounds: int
     negative_cycle: bool
+    finished: bool  # False when stopped early by ``stop_after_rounds``
 
 
 def routing_edges(edges: DataFrame) -> DataFrame:
@@ -170,7 +171,8 @@ def relax(
         for old in written_here:
             _remove(spark, _round_path(run_dir, old))
         written_here = [rounds]
-    return Relaxed(state=state, rounds=rounds, negative_cycle=cycles)
+    finished = cycles or changed == 0
+    return Relaxed(state=state, rounds=rounds, negative_cycle=cycles, finished=finished)
 
 
 def _revisit() -> Column:
