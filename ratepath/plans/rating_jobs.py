@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratepath.operators import co_ratings as co
 from ratepath.operators import ratings as rt
+from ratepath.operators import similarity as sim
 from ratepath.session import read_table
 
 
@@ -93,3 +94,47 @@ def sampled_co_ratings(
 ) -> DataFrame:
     """Co-ratings of a reproducible sample of whole users."""
     return co.sampled_co_ratings(_ratings(spark, tables_dir), rate, seed)
+
+
+def co_rating_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely common users' current ratings of two items agree."""
+    return sim.co_rating_agreement(_ratings(spark, tables_dir))
+
+
+def item_cosine_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cosine similarity of every co-rated item pair."""
+    return sim.item_cosine_similarity(_ratings(spark, tables_dir))
+
+
+def item_pearson_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of item pairs with at least two common users."""
+    return sim.item_pearson_similarity(_ratings(spark, tables_dir), min_users=2)
+
+
+def top_similar_items(spark: SparkSession, tables_dir: str, k: int = 10, min_users: int = 5) -> DataFrame:
+    """Each item's ``k`` most similar items by cosine."""
+    return sim.top_similar_items(_ratings(spark, tables_dir), k, min_users)
+
+
+def also_rated_items(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each item's ``k`` items most often rated by the same users."""
+    return sim.also_rated_items(_ratings(spark, tables_dir), k)
+
+
+def item_neighbors_recommendation(
+    spark: SparkSession, tables_dir: str, k: int = 10, liked_at: int = 8
+) -> DataFrame:
+    """``k`` unrated items per user, scored by similarity to liked items."""
+    return sim.item_neighbors_recommendation(_ratings(spark, tables_dir), k, liked_at)
+
+
+def item_based_rating_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each active user's newest rating predicted from their other ratings."""
+    predictions, _ = sim.item_based_predictions(_ratings(spark, tables_dir))
+    return predictions
+
+
+def rating_prediction_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the item-based predictions against a per-item mean baseline."""
+    predictions, training = sim.item_based_predictions(_ratings(spark, tables_dir))
+    return sim.prediction_error(predictions, training)
