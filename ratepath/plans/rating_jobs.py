@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratepath.operators import approx as ax
 from ratepath.operators import co_ratings as co
 from ratepath.operators import ratings as rt
 from ratepath.operators import similarity as sim
@@ -138,3 +139,29 @@ def rating_prediction_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error of the item-based predictions against a per-item mean baseline."""
     predictions, training = sim.item_based_predictions(_ratings(spark, tables_dir))
     return sim.prediction_error(predictions, training)
+
+
+def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item, rows and an estimate of distinct raters within 5%."""
+    return ax.approx_distinct_raters(_ratings(spark, tables_dir))
+
+
+def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item, approximate median and 90th percentile rating."""
+    return ax.approx_rating_quantiles(_ratings(spark, tables_dir))
+
+
+def approx_top_item_pairs(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` item pairs with the most common users."""
+    return ax.top_item_pairs(_ratings(spark, tables_dir), k)
+
+
+def jaccard_similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item pairs whose rater sets overlap strongly (Jaccard >= 0.5), among
+    items with at least 20 raters."""
+    return ax.jaccard_similar_items(_ratings(spark, tables_dir), min_raters=20, threshold=0.5)
+
+
+def rating_factorization_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latent-factor (ALS) predictions of each active user's held-out rating."""
+    return ax.rating_factorization(_ratings(spark, tables_dir))
