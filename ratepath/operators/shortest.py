@@ -95,14 +95,19 @@ def _split_edges(spark_edges: DataFrame, max_fanout: int) -> tuple[DataFrame, Da
     return checkpointed(parted.repartition("src", "part")), hot
 
 
-def _route_key(tie: str) -> list[str]:
-    return ["distance", "hops", "via", "path"] if tie == "via" else ["distance", "hops", "path"]
+def _route_key(tie: str, paths: bool) -> list[str]:
+    key = ["distance", "hops"]
+    if tie == "via":
+        key.append("via")
+    if paths:
+        key.append("path")
+    return key
 
 
 STATE_COLUMNS = ["source", "node", "distance", "hops", "via", "path", "changed"]
 
 
-def _initial_state(nodes: DataFrame, sources: list[str]) -> DataFrame:
+def _initial_state(nodes: DataFrame, sources: list[str], paths: bool = True) -> DataFrame:
     """Every (source, node) pair, with each source reached from itself at
     cost 0. The sources are a short list given by the caller."""
     with_source = nodes.select(
@@ -115,7 +120,9 @@ def _initial_state(nodes: DataFrame, sources: list[str]) -> DataFrame:
         F.when(at_source, F.lit(0)).cast("bigint").alias("distance"),
         F.when(at_source, F.lit(0)).cast("int").alias("hops"),
         F.lit(None).cast("string").alias("via"),
-        F.when(at_source, F.array(F.col("node"))).cast(T.ArrayType(T.StringType())).alias("path"),
+        (F.when(at_source, F.array(F.col("node"))) if paths else F.lit(None))
+        .cast(T.ArrayType(T.StringType()))
+        .alias("path"),
         at_source.alias("changed"),
     ).repartition("source", "node")
 
@@ -128,6 +135,7 @@ def relax(
     nodes: DataFrame | None = None,
     progress_dir: str | None = None,
     stop_after_rounds: int | None = None,
+    paths: bool = True,
 ) -> Relaxed:
     """Run the relaxation from each of ``sources`` over prepared
     ``edges`` (see :func:`routing_edges`).
@@ -143,8 +151,14 @@ def relax(
     resumes from the last completely written round instead of starting over.
     ``stop_after_rounds`` ends the call after that many new rounds (to pause
     a run); the returned state is then partial.
+
+    With ``paths=False`` routes are compared by cost and hops only and no
+    node sequence is kept, which makes every round lighter; negative cycles
+    can then not be detected, so it is refused when any weight is negative.
     """
     spark: SparkSession = edges.sparkSession
+    if not paths and not edges.where(F.col("weight") < 0).isEmpty():
+        raise ValueError("routes without paths need non-negative weights")
     run_dir = progress_dir or scratch_path(spark, "relax")
     prepared, hot = _split_edges(edges, max_fanout)
 
@@ -153,13 +167,13 @@ def relax(
         if nodes is None:
             nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
         start_round = 0
-        changed, cycles = _write_round(_initial_state(nodes, sources), run_dir, 0)
+        changed, cycles = _write_round(_initial_state(nodes, sources, paths), run_dir, 0)
     else:
         start_round = saved
         changed, cycles = _progress(spark.read.parquet(_round_path(run_dir, saved)))
     written_here: list[int] = [] if saved is not None else [0]
 
-    key = _route_key(tie)
+    key = _route_key(tie, paths)
     rounds = start_round
     state = spark.read.parquet(_round_path(run_dir, rounds))
     while not cycles and changed > 0:
@@ -176,7 +190,9 @@ def relax(
 
 
 def _revisit() -> Column:
-    return F.array_contains(F.slice("path", 1, F.size("path") - 1), F.col("node"))
+    return F.coalesce(
+        F.array_contains(F.slice("path", 1, F.size("path") - 1), F.col("node")), F.lit(False)
+    )
 
 
 def _write_round(state: DataFrame, run_dir: str, k: int) -> tuple[int, bool]:
@@ -228,7 +244,7 @@ def _round(state: DataFrame, edges: DataFrame, hot: DataFrame | None, key: list[
         (F.col("distance") + F.col("weight")).alias("distance"),
         (F.col("hops") + 1).alias("hops"),
         F.col("node").alias("via"),
-        F.array_append(F.col("path"), F.col("dst")).alias("path"),
+        (F.array_append(F.col("path"), F.col("dst")) if "path" in key else F.col("path")).alias("path"),
     )
     best = candidates.groupBy("source", "node").agg(
         F.min(F.struct(*key)).alias("cand")
@@ -240,16 +256,20 @@ def _round(state: DataFrame, edges: DataFrame, hot: DataFrame | None, key: list[
     def pick(name: str) -> Column:
         return F.when(wins, F.col(f"b.cand.{name}")).otherwise(F.col(f"s.{name}"))
 
-    via = pick("via") if "via" in key else F.when(
-        wins, F.element_at(F.col("b.cand.path"), -2)
-    ).otherwise(F.col("s.via"))
+    if "via" in key:
+        via = pick("via")
+    elif "path" in key:
+        via = F.when(wins, F.element_at(F.col("b.cand.path"), -2)).otherwise(F.col("s.via"))
+    else:
+        via = F.col("s.via")
+    path = pick("path") if "path" in key else F.col("s.path")
     return merged.select(
         "source",
         "node",
         pick("distance").alias("distance"),
         pick("hops").alias("hops"),
         via.alias("via"),
-        pick("path").alias("path"),
+        path.alias("path"),
         wins.alias("changed"),
     )
 

@@ -140,3 +140,11 @@ def cost_budget_reach(
 ) -> DataFrame:
     """Nodes within a total route cost budget of the source."""
     return rs.cost_budget_reach(_edges(spark, tables_dir), source, budget)
+
+
+def graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weakly connected components: each node with its component (smallest
+    node id in it) and the component's size."""
+    from ratepath.operators.components import component_sizes, weak_components
+
+    return component_sizes(weak_components(_edges(spark, tables_dir)))
