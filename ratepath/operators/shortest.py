@@ -47,6 +47,9 @@ from ratepath.session import (
 
 # Edges of one node handled by one task of the frontier join.
 MAX_FANOUT = 1_000_000
+# A frontier of at most this many nodes (a count observed exactly in the
+# previous round) is shipped whole to the tasks reading the edges.
+BROADCAST_FRONTIER_ROWS = 200_000
 
 
 class NegativeCycleError(RuntimeError):
@@ -179,7 +182,8 @@ def relax(
     while not cycles and changed > 0:
         if stop_after_rounds is not None and rounds - start_round >= stop_after_rounds:
             break
-        changed, cycles = _write_round(_round(state, prepared, hot, key), run_dir, rounds + 1)
+        small = changed <= BROADCAST_FRONTIER_ROWS
+        changed, cycles = _write_round(_round(state, prepared, hot, key, small), run_dir, rounds + 1)
         rounds += 1
         state = spark.read.parquet(_round_path(run_dir, rounds))
         for old in written_here:
@@ -224,7 +228,13 @@ def _remove(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
-def _round(state: DataFrame, edges: DataFrame, hot: DataFrame | None, key: list[str]) -> DataFrame:
+def _round(
+    state: DataFrame,
+    edges: DataFrame,
+    hot: DataFrame | None,
+    key: list[str],
+    small_frontier: bool = False,
+) -> DataFrame:
     frontier = state.where(F.col("changed")).select("source", "node", "distance", "hops", "path")
     if hot is None:
         frontier = frontier.withColumn("part", F.lit(0))
@@ -238,6 +248,8 @@ def _round(state: DataFrame, edges: DataFrame, hot: DataFrame | None, key: list[
             .drop("_splits")
         )
     e = edges.select(F.col("src").alias("node"), "part", "dst", "weight")
+    if small_frontier:
+        frontier = F.broadcast(frontier)
     candidates = frontier.join(e, ["node", "part"]).select(
         "source",
         F.col("dst").alias("node"),
