@@ -134,6 +134,24 @@ def _blocked_pairs(
     return _oriented(joined, values, user)
 
 
+def canonical_pairs(pairs: DataFrame) -> DataFrame:
+    """Orient pair rows (item_1, item_2, user_id, rating_1, rating_2) so that
+    item_1 < item_2 in byte order, each rating moving with its item, and
+    drop pairs of an item with itself."""
+    swap = F.col("item_1") > F.col("item_2")
+
+    def pick(a: str, b: str) -> Column:
+        return F.when(swap, F.col(b)).otherwise(F.col(a))
+
+    return pairs.where(F.col("item_1") != F.col("item_2")).select(
+        pick("item_1", "item_2").alias("item_1"),
+        pick("item_2", "item_1").alias("item_2"),
+        "user_id",
+        pick("rating_1", "rating_2").alias("rating_1"),
+        pick("rating_2", "rating_1").alias("rating_2"),
+    )
+
+
 def expand_copies(df: DataFrame) -> DataFrame:
     """Repeat each row ``n`` times and drop ``n``."""
     cols = [c for c in df.columns if c != "n"]

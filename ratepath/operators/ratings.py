@@ -36,6 +36,11 @@ def multi_rating_users(histories: DataFrame) -> DataFrame:
     return histories.where(F.col("n_items") > 1)
 
 
+def unnest_histories(histories: DataFrame) -> DataFrame:
+    """Typed histories back to one (user_id, item_id, rating) row per entry."""
+    return histories.select("user_id", F.inline("items")).select("user_id", "item_id", "rating")
+
+
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """One row per (user_id, item_id): the current rating, chosen by the
     greatest rated_at (missing is oldest), then loaded_at, then rating.

@@ -120,3 +120,44 @@ def test_stream_in_many_micro_batches_equals_batch(spark, small_dir, scratch):
     stream = rs.rating_stream(spark, f"{landing}/*", schema, files_per_batch=3)
     again = rs.run_user_histories(stream, f"{scratch}/store", f"{scratch}/ck")
     assert rows_of(again.current().select("user_id", "items", "n_items")) == rows_of(rt.user_histories(ratings))
+
+
+def test_text_files_round_trip(spark, small_dir, scratch):
+    from ratepath.operators.shortest import shortest_path_report
+    from ratepath.sources import files
+
+    ratings = rt.usable_ratings(read_table(spark, small_dir, "ratings")).where(fmt.co_rating_ids_fit())
+    ratings = ratings.where(fmt.history_ids_fit())
+    histories = rt.user_histories(ratings)
+    files.write_user_histories(histories, f"{scratch}/h")
+    back = files.read_user_histories(spark, f"{scratch}/h")
+    assert rows_of(back.select("user_id", "items", "n_items")) == rows_of(histories)
+    assert rows_of(rt.unnest_histories(back)) == rows_of(ratings)
+
+    edges = read_table(spark, small_dir, "edges").where("src IS NOT NULL AND dst IS NOT NULL AND weight IS NOT NULL")
+    edges = edges.where(~F.col("src").contains(",") & ~F.col("dst").contains(","))
+    report = shortest_path_report(edges, "N0")
+    files.write_shortest_paths(report, f"{scratch}/r")
+    assert len(glob.glob(f"{scratch}/r/part-*")) == 1
+    written = spark.read.text(f"{scratch}/r").select(
+        F.split("value", ",", -1).alias("f")
+    ).select(F.col("f")[0].alias("node"), F.col("f")[1].cast("bigint").alias("distance"), F.col("f")[2].alias("path"))
+    assert rows_of(written) == rows_of(report)
+
+
+def test_writers_refuse_ids_the_format_cannot_carry(spark, scratch):
+    from ratepath.sources import files
+
+    histories = spark.createDataFrame(
+        [("u", [("a b", 1)])], "user_id string, items array<struct<item_id:string,rating:int>>"
+    )
+    with pytest.raises(Exception, match="cannot carry"):
+        files.write_user_histories(histories, f"{scratch}/h")
+
+
+def test_canonical_pairs(spark):
+    from ratepath.operators.pairs import canonical_pairs
+
+    rows = [("9", "10", "u", 1, 2), ("10", "9", "v", 3, 4), ("7", "7", "w", 5, 6)]
+    df = spark.createDataFrame(rows, "item_1 string, item_2 string, user_id string, rating_1 int, rating_2 int")
+    assert sorted(map(tuple, canonical_pairs(df).collect())) == [("10", "9", "u", 2, 1), ("10", "9", "v", 3, 4)]
