@@ -7,6 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratepath.operators.skew import fan_out, split_hot_sources
+
+# Out-edges of one node extended by one task; a node with more is split.
+MAX_FANOUT = 1_000_000
+
 
 def usable_edges(edges: DataFrame) -> DataFrame:
     """Edges with a start, an end and a weight; all others are ignored."""
@@ -88,8 +93,14 @@ def seed_paths(edges: DataFrame, source: str) -> DataFrame:
 def extend_paths(paths: DataFrame, edges: DataFrame) -> DataFrame:
     """Extend each path by every usable edge leaving its last node, skipping a
     step onto a node already on the path (ids compared whole)."""
-    e = usable_edges(edges).alias("e")
-    joined = paths.alias("p").join(e, F.col("p.node") == F.col("e.src"))
+    return _extend(paths, usable_edges(edges).withColumn("part", F.lit(0)), None)
+
+
+def _extend(paths: DataFrame, parted_edges: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """One step of path extension over edges split by (src, part)."""
+    e = parted_edges.select(F.col("src").alias("node"), "part", "dst", "weight").alias("e")
+    p = fan_out(paths, hot).alias("p")
+    joined = p.join(e, (F.col("p.node") == F.col("e.node")) & (F.col("p.part") == F.col("e.part")))
     return joined.where(~F.array_contains(F.col("p.path"), F.col("e.dst"))).select(
         F.col("e.dst").alias("node"),
         (F.col("p.distance") + F.col("e.weight")).alias("distance"),
@@ -97,7 +108,9 @@ def extend_paths(paths: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def simple_paths(edges: DataFrame, source: str, max_hops: int) -> DataFrame:
+def simple_paths(
+    edges: DataFrame, source: str, max_hops: int, max_fanout: int = MAX_FANOUT
+) -> DataFrame:
     """Every cycle-free path of 1 to ``max_hops`` edges from ``source``, with
     its cost and hop count. Parallel edges give separate rows.
 
@@ -108,9 +121,13 @@ def simple_paths(edges: DataFrame, source: str, max_hops: int) -> DataFrame:
     e = usable_edges(edges)
     frontier = seed_paths(e, source)
     rounds = [frontier]
-    for _ in range(max_hops - 1):
-        frontier = extend_paths(frontier, e)
-        rounds.append(frontier)
+    if max_hops > 1:
+        # A hub's out-edges are spread over several parts so that the paths
+        # reaching it are extended by many tasks, not one.
+        parted, hot = split_hot_sources(e, max_fanout)
+        for _ in range(max_hops - 1):
+            frontier = _extend(frontier, parted, hot)
+            rounds.append(frontier)
     out = rounds[0]
     for r in rounds[1:]:
         out = out.unionByName(r)

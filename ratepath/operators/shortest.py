@@ -35,15 +35,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratepath.operators.graph import usable_edges
-from ratepath.operators.skew import hot_key_splits
-from ratepath.session import (
-    checkpointed,
-    hadoop_fs,
-    join_small,
-    list_dir,
-    path_exists,
-    scratch_path,
-)
+from ratepath.operators.skew import fan_out, split_hot_sources
+from ratepath.session import hadoop_fs, list_dir, path_exists, scratch_path
 
 # Edges of one node handled by one task of the frontier join.
 MAX_FANOUT = 1_000_000
@@ -84,20 +77,6 @@ def reversed_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def _split_edges(spark_edges: DataFrame, max_fanout: int) -> tuple[DataFrame, DataFrame | None]:
-    hot = hot_key_splits(spark_edges, ["src"], max_fanout)
-    if hot.isEmpty():
-        parted = spark_edges.withColumn("part", F.lit(0))
-        return checkpointed(parted.repartition("src", "part")), None
-    splits = F.coalesce(F.col("_splits"), F.lit(1))
-    parted = (
-        join_small(spark_edges, hot, "src", "left")
-        .withColumn("part", F.pmod(F.xxhash64("dst"), splits).cast("int"))
-        .drop("_splits")
-    )
-    return checkpointed(parted.repartition("src", "part")), hot
-
-
 def _route_key(tie: str, paths: bool) -> list[str]:
     key = ["distance", "hops"]
     if tie == "via":
@@ -163,7 +142,7 @@ def relax(
     if not paths and not edges.where(F.col("weight") < 0).isEmpty():
         raise ValueError("routes without paths need non-negative weights")
     run_dir = progress_dir or scratch_path(spark, "relax")
-    prepared, hot = _split_edges(edges, max_fanout)
+    prepared, hot = split_hot_sources(edges, max_fanout)
 
     saved = _last_saved_round(spark, run_dir)
     if saved is None:
@@ -235,18 +214,9 @@ def _round(
     key: list[str],
     small_frontier: bool = False,
 ) -> DataFrame:
-    frontier = state.where(F.col("changed")).select("source", "node", "distance", "hops", "path")
-    if hot is None:
-        frontier = frontier.withColumn("part", F.lit(0))
-    else:
-        frontier = (
-            join_small(frontier, hot.withColumnRenamed("src", "node"), "node", "left")
-            .withColumn(
-                "part",
-                F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1)),
-            )
-            .drop("_splits")
-        )
+    frontier = fan_out(
+        state.where(F.col("changed")).select("source", "node", "distance", "hops", "path"), hot
+    )
     e = edges.select(F.col("src").alias("node"), "part", "dst", "weight")
     if small_frontier:
         frontier = F.broadcast(frontier)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratepath.session import checkpointed
+from ratepath.session import checkpointed, join_small
 
 
 def hot_key_splits(df: DataFrame, keys: list[str], max_rows: int) -> DataFrame:
@@ -28,3 +28,33 @@ def hot_key_splits(df: DataFrame, keys: list[str], max_rows: int) -> DataFrame:
         *keys, F.ceil(F.col("_rows") / F.lit(max_rows)).cast("int").alias("_splits")
     )
     return checkpointed(hot)
+
+
+def split_hot_sources(edges: DataFrame, max_fanout: int) -> tuple[DataFrame, DataFrame | None]:
+    """Edges with a ``part`` column: 0 for most sources, and for a source
+    with more than ``max_fanout`` edges a hash of the target spread over
+    ``ceil(edges / max_fanout)`` parts. Returns the materialized edges,
+    partitioned by (src, part), and the table of split sources (None when
+    no source needs splitting)."""
+    hot = hot_key_splits(edges, ["src"], max_fanout)
+    if hot.isEmpty():
+        return checkpointed(edges.withColumn("part", F.lit(0)).repartition("src", "part")), None
+    splits = F.coalesce(F.col("_splits"), F.lit(1))
+    parted = (
+        join_small(edges, hot, "src", "left")
+        .withColumn("part", F.pmod(F.xxhash64("dst"), splits).cast("int"))
+        .drop("_splits")
+    )
+    return checkpointed(parted.repartition("src", "part")), hot
+
+
+def fan_out(rows: DataFrame, hot: DataFrame | None, node: str = "node") -> DataFrame:
+    """Give each row a ``part`` to meet split edges: one copy per part for a
+    row at a split source, a single copy with part 0 otherwise."""
+    if hot is None:
+        return rows.withColumn("part", F.lit(0))
+    return (
+        join_small(rows, hot.withColumnRenamed("src", node), node, "left")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1)))
+        .drop("_splits")
+    )

@@ -97,6 +97,10 @@ def test_pair_rows_match_brute_force_with_and_without_blocks(spark, rows):
 def test_simple_paths_match_brute_force(spark, edges):
     df = spark.createDataFrame(edges, "src string, dst string, weight int")
     got = Counter((r.node, r.distance, r.hops, tuple(r.path)) for r in simple_paths(df, "S", 3).collect())
+    split = Counter(
+        (r.node, r.distance, r.hops, tuple(r.path)) for r in simple_paths(df, "S", 3, max_fanout=1).collect()
+    )
+    assert split == got
     want = Counter()
 
     def walk(path, cost):
