@@ -161,3 +161,25 @@ def test_canonical_pairs(spark):
     rows = [("9", "10", "u", 1, 2), ("10", "9", "v", 3, 4), ("7", "7", "w", 5, 6)]
     df = spark.createDataFrame(rows, "item_1 string, item_2 string, user_id string, rating_1 int, rating_2 int")
     assert sorted(map(tuple, canonical_pairs(df).collect())) == [("10", "9", "u", 2, 1), ("10", "9", "v", 3, 4)]
+
+
+def test_daily_counts_stream_in_arrival_order_equals_batch(spark, small_dir, scratch):
+    ratings = read_table(spark, small_dir, "ratings")
+    landing = f"{scratch}/landing"
+    years = [r.y for r in ratings.select(F.year("loaded_at").alias("y")).distinct().orderBy("y").collect()]
+    for y in years:
+        # One file per year, written oldest first, so files arrive in loaded_at order.
+        ratings.where(F.year("loaded_at") == y).coalesce(1).write.mode("append").parquet(landing)
+    stream = rs.rating_stream(spark, landing, ratings.schema, files_per_batch=1)
+    store = rs.run_item_daily_counts(stream, f"{scratch}/store", f"{scratch}/late", f"{scratch}/ck")
+    on_time = ratings.where(
+        "user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL AND rated_at IS NOT NULL"
+    ).where(F.timestamp_diff("MICROSECOND", "rated_at", "loaded_at") <= 7 * 86400 * 1_000_000)
+    want = on_time.groupBy("item_id", F.to_date("rated_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating")
+    )
+    assert rows_of(store.current()) == rows_of(want)
+    closed = spark.read.parquet(store.inner.table).where("final").count()
+    assert closed > 0
+    late = spark.read.parquet(f"{scratch}/late")
+    assert late.where("kind <> 'late'").count() == 0
