@@ -28,9 +28,9 @@ from ratepath.operators.shortest import (
     require_no_negative_cycle,
     routing_edges,
 )
-from ratepath.plans.text_jobs import write_report_file
 from ratepath.session import path_exists, read_table, scratch_path
 from ratepath.sources import formats as fmt
+from ratepath.sources.files import write_shortest_paths
 from ratepath.sources.lines import write_ordered_lines
 from ratepath.sources.store import materialize, replace_partitions
 
@@ -118,7 +118,6 @@ def run_co_rating_job(lines: DataFrame, out_dir: str, strict: bool = False) -> D
     rejects = materialize(rejects, f"{out_dir}/rejects")
     if strict:
         _fail_if_rejected(rejects, "rating lines")
-    kept = materialize(kept, f"{out_dir}/kept")
     histories = materialize(history_lines_of(kept), f"{out_dir}/history_table")
     write_ordered_lines(histories, f"{out_dir}/histories", ["user_id"])
     table = materialize(co_rating_rows(kept), f"{out_dir}/co_rating_table")
@@ -164,7 +163,7 @@ def run_shortest_path_job(
     lines: DataFrame, source: str, out_dir: str, strict: bool = False
 ) -> DataFrame:
     """Edge lines to one report file of node,distance,path lines under
-    ``out_dir``/report/text. Fails on a reachable negative cycle. Returns the
+    ``out_dir``/report. Fails on a reachable negative cycle. Returns the
     report (node, distance, path)."""
     rejects = materialize(fmt.edge_line_rejects(lines), f"{out_dir}/rejects")
     if strict:
@@ -175,7 +174,7 @@ def run_shortest_path_job(
         F.col("distance").isNotNull() & (F.col("node") != F.lit(source))
     )
     report = materialize(path_report(routes, graph_nodes(edges), source), f"{out_dir}/report_table")
-    write_report_file(report, f"{out_dir}/report")
+    write_shortest_paths(report, f"{out_dir}/report")
     return report
 
 
