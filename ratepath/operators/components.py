@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ratepath.operators.graph import graph_nodes, usable_edges
-from ratepath.session import hadoop_fs, scratch_path
+from ratepath.session import remove_own, scratch_path
 
 
 def _write(state: DataFrame, path: str, k: int) -> int:
@@ -54,8 +54,7 @@ def weak_components(edges: DataFrame) -> DataFrame:
             F.coalesce(F.col("heard") < F.col("label"), F.lit(False)).alias("changed"),
         )
         changed = _write(merged, f"{run}/round-{k + 1}", k + 1)
-        fs, old = hadoop_fs(spark, f"{run}/round-{k}")
-        fs.delete(old, True)
+        remove_own(spark, f"{run}/round-{k}")
         k += 1
     return spark.read.parquet(f"{run}/round-{k}").select("node", F.col("label").alias("component"))
 

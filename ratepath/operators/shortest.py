@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 
 from ratepath.operators.graph import usable_edges
 from ratepath.operators.skew import fan_out, split_hot_sources
-from ratepath.session import hadoop_fs, list_dir, path_exists, scratch_path
+from ratepath.session import list_dir, path_exists, remove_own, scratch_path
 
 # Edges of one node handled by one task of the frontier join.
 MAX_FANOUT = 1_000_000
@@ -166,7 +166,7 @@ def relax(
         rounds += 1
         state = spark.read.parquet(_round_path(run_dir, rounds))
         for old in written_here:
-            _remove(spark, _round_path(run_dir, old))
+            remove_own(spark, _round_path(run_dir, old))
         written_here = [rounds]
     finished = cycles or changed == 0
     return Relaxed(state=state, rounds=rounds, negative_cycle=cycles, finished=finished)
@@ -201,12 +201,6 @@ def _progress(state: DataFrame) -> tuple[int, bool]:
     return int(row["n"]), bool(row["cycle"])
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a round folder this run wrote and no longer reads."""
-    fs, jpath = hadoop_fs(spark, path)
-    fs.delete(jpath, True)
-
-
 def _round(
     state: DataFrame,
     edges: DataFrame,

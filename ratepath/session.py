@@ -104,3 +104,10 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself created earlier in the
+    same run and no longer reads."""
+    fs, jpath = hadoop_fs(spark, path)
+    fs.delete(jpath, True)
