@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratepath.operators.skew import fan_out, split_hot_sources
+from ratepath.session import scratch_path
 
 # Out-edges of one node extended by one task; a node with more is split.
 MAX_FANOUT = 1_000_000
@@ -124,7 +125,7 @@ def simple_paths(
     if max_hops > 1:
         # A hub's out-edges are spread over several parts so that the paths
         # reaching it are extended by many tasks, not one.
-        parted, hot = split_hot_sources(e, max_fanout)
+        parted, hot = split_hot_sources(e, max_fanout, scratch_path(e.sparkSession, "path-edges"))
         for _ in range(max_hops - 1):
             frontier = _extend(frontier, parted, hot)
             rounds.append(frontier)

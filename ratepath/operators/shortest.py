@@ -12,10 +12,11 @@ loop ends when no route improves.
 Scale notes:
 
 * The state is written as a Parquet table in the shared checkpoint folder
-  every round and read back, which cuts the lineage, survives the loss of
-  executors and lets a stopped run resume. The count of changed routes and
-  the negative-cycle test are observed while that table is written, so a
-  round costs one job.
+  every round, bucketed by (source, node), and read back: that cuts the
+  lineage, survives the loss of executors, lets a stopped run resume, and
+  lets the next merge join the state without shuffling it. The count of
+  changed routes and the negative-cycle test are observed while that table
+  is written, so a round costs one job.
 * Edges are prepared once (self-loops dropped, cheapest of parallel edges
   kept), split by (src, part) and materialized. A hub whose out-degree
   exceeds ``max_fanout`` has its edges spread over several parts, and only
@@ -28,6 +29,7 @@ Scale notes:
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,7 +38,7 @@ from pyspark.sql import types as T
 
 from ratepath.operators.graph import usable_edges
 from ratepath.operators.skew import fan_out, split_hot_sources
-from ratepath.session import list_dir, path_exists, remove_own, scratch_path
+from ratepath.session import bucketed_table, list_dir, path_exists, remove_own, scratch_path
 
 # Edges of one node handled by one task of the frontier join.
 MAX_FANOUT = 1_000_000
@@ -142,32 +144,37 @@ def relax(
     if not paths and not edges.where(F.col("weight") < 0).isEmpty():
         raise ValueError("routes without paths need non-negative weights")
     run_dir = progress_dir or scratch_path(spark, "relax")
-    prepared, hot = split_hot_sources(edges, max_fanout)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    prepared, hot = split_hot_sources(edges, max_fanout, f"{run_dir}/edges-{uuid.uuid4().hex}")
 
     saved = _last_saved_round(spark, run_dir)
+    written_here: list[str] = []
     if saved is None:
         if nodes is None:
             nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
         start_round = 0
-        changed, cycles = _write_round(_initial_state(nodes, sources, paths), run_dir, 0)
+        changed, cycles, state, where = _write_round(
+            _initial_state(nodes, sources, paths), run_dir, 0, buckets
+        )
+        written_here.append(where)
     else:
-        start_round = saved
-        changed, cycles = _progress(spark.read.parquet(_round_path(run_dir, saved)))
-    written_here: list[int] = [] if saved is not None else [0]
+        start_round, where = saved
+        state = spark.read.parquet(where)
+        changed, cycles = _progress(state)
 
     key = _route_key(tie, paths)
     rounds = start_round
-    state = spark.read.parquet(_round_path(run_dir, rounds))
     while not cycles and changed > 0:
         if stop_after_rounds is not None and rounds - start_round >= stop_after_rounds:
             break
         small = changed <= BROADCAST_FRONTIER_ROWS
-        changed, cycles = _write_round(_round(state, prepared, hot, key, small), run_dir, rounds + 1)
+        changed, cycles, state, where = _write_round(
+            _round(state, prepared, hot, key, small), run_dir, rounds + 1, buckets
+        )
         rounds += 1
-        state = spark.read.parquet(_round_path(run_dir, rounds))
         for old in written_here:
-            remove_own(spark, _round_path(run_dir, old))
-        written_here = [rounds]
+            remove_own(spark, old)
+        written_here = [where]
     finished = cycles or changed == 0
     return Relaxed(state=state, rounds=rounds, negative_cycle=cycles, finished=finished)
 
@@ -178,19 +185,28 @@ def _revisit() -> Column:
     )
 
 
-def _write_round(state: DataFrame, run_dir: str, k: int) -> tuple[int, bool]:
-    """Write one round's state and return how many routes changed in it and
-    whether a changed route visits a node twice, both observed during the
-    write itself."""
+def _write_round(
+    state: DataFrame, run_dir: str, k: int, buckets: int
+) -> tuple[int, bool, DataFrame, str]:
+    """Write one round's state, bucketed by (source, node), into a new
+    folder of its own, and return how many routes changed, whether a changed
+    route visits a node twice (both observed during the write itself), the
+    state read back and its folder.
+
+    Reading the state back through its bucketing lets the next round join it
+    with the candidates, which are aggregated by the same keys, without
+    shuffling the state. The catalog entry used for that is dropped at once;
+    the frame that was read keeps the files and their bucketing."""
+    where = f"{run_dir.rstrip('/')}/round-{k:06d}-{uuid.uuid4().hex}"
     obs = Observation(f"round{k}")
     observed = state.observe(
         obs,
         F.coalesce(F.sum(F.col("changed").cast("long")), F.lit(0)).alias("n"),
         F.coalesce(F.max(F.col("changed") & _revisit()), F.lit(False)).alias("cycle"),
     )
-    observed.write.mode("overwrite").parquet(_round_path(run_dir, k))
+    table = bucketed_table(observed, where, ["source", "node"], buckets)
     metrics = obs.get
-    return int(metrics["n"]), bool(metrics["cycle"])
+    return int(metrics["n"]), bool(metrics["cycle"]), table, where
 
 
 def _progress(state: DataFrame) -> tuple[int, bool]:
@@ -250,17 +266,17 @@ def _round(
     )
 
 
-def _round_path(progress_dir: str, k: int) -> str:
-    return f"{progress_dir.rstrip('/')}/round-{k:06d}"
-
-
-def _last_saved_round(spark: SparkSession, progress_dir: str) -> int | None:
-    done = [
-        int(name.split("-")[1])
-        for name in list_dir(spark, progress_dir)
-        if name.startswith("round-")
-        and path_exists(spark, f"{_round_path(progress_dir, int(name.split('-')[1]))}/_SUCCESS")
-    ]
+def _last_saved_round(spark: SparkSession, progress_dir: str) -> tuple[int, str] | None:
+    """(round, folder) of the last round written completely under
+    ``progress_dir``; folders of rounds a stopped run left half-written are
+    ignored."""
+    done = []
+    for name in list_dir(spark, progress_dir):
+        parts = name.split("-")
+        if len(parts) == 3 and parts[0] == "round" and parts[1].isdigit():
+            where = f"{progress_dir.rstrip('/')}/{name}"
+            if path_exists(spark, f"{where}/_SUCCESS"):
+                done.append((int(parts[1]), where))
     return max(done) if done else None
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratepath.session import checkpointed, join_small
+from ratepath.session import bucketed_table, checkpointed, join_small
 
 
 def hot_key_splits(df: DataFrame, keys: list[str], max_rows: int) -> DataFrame:
@@ -30,22 +30,27 @@ def hot_key_splits(df: DataFrame, keys: list[str], max_rows: int) -> DataFrame:
     return checkpointed(hot)
 
 
-def split_hot_sources(edges: DataFrame, max_fanout: int) -> tuple[DataFrame, DataFrame | None]:
+def split_hot_sources(
+    edges: DataFrame, max_fanout: int, path: str
+) -> tuple[DataFrame, DataFrame | None]:
     """Edges with a ``part`` column: 0 for most sources, and for a source
     with more than ``max_fanout`` edges a hash of the target spread over
-    ``ceil(edges / max_fanout)`` parts. Returns the materialized edges,
-    partitioned by (src, part), and the table of split sources (None when
-    no source needs splitting)."""
+    ``ceil(edges / max_fanout)`` parts. Returns the edges written at
+    ``path`` bucketed by their join keys (src, plus part when a source was
+    split), so repeated joins against them shuffle only the other side, and
+    the table of split sources (None when no source needs splitting)."""
+    spark = edges.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     hot = hot_key_splits(edges, ["src"], max_fanout)
     if hot.isEmpty():
-        return checkpointed(edges.withColumn("part", F.lit(0)).repartition("src", "part")), None
+        return bucketed_table(edges.withColumn("part", F.lit(0)), path, ["src"], buckets), None
     splits = F.coalesce(F.col("_splits"), F.lit(1))
     parted = (
         join_small(edges, hot, "src", "left")
         .withColumn("part", F.pmod(F.xxhash64("dst"), splits).cast("int"))
         .drop("_splits")
     )
-    return checkpointed(parted.repartition("src", "part")), hot
+    return bucketed_table(parted, path, ["src", "part"], buckets), hot
 
 
 def fan_out(rows: DataFrame, hot: DataFrame | None, node: str = "node") -> DataFrame:

@@ -111,3 +111,17 @@ def remove_own(spark: SparkSession, path: str) -> None:
     same run and no longer reads."""
     fs, jpath = hadoop_fs(spark, path)
     fs.delete(jpath, True)
+
+
+def bucketed_table(df: DataFrame, path: str, keys: list[str], buckets: int) -> DataFrame:
+    """Write ``df`` at ``path`` bucketed by ``keys`` and return it read back.
+
+    Joins and aggregates on ``keys`` then read it without a shuffle. The
+    catalog entry that carries the bucketing is dropped at once; the frame
+    already read keeps the files and their bucketing."""
+    spark = df.sparkSession
+    name = f"ratepath_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, *keys).option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return table
