@@ -15,15 +15,17 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ratepath.operators.graph import graph_nodes, usable_edges
-from ratepath.session import remove_own, scratch_path
+from ratepath.session import bucketed_table, remove_own, scratch_path
 
 
-def _write(state: DataFrame, path: str, k: int) -> int:
+def _write(state: DataFrame, path: str, k: int, buckets: int) -> tuple[int, DataFrame]:
+    """Write one round's labels bucketed by node; return the number of
+    labels that dropped (observed during the write) and the labels read
+    back."""
     obs = Observation(f"labels{k}")
-    state.observe(obs, F.coalesce(F.sum(F.col("changed").cast("long")), F.lit(0)).alias("n")).write.mode(
-        "overwrite"
-    ).parquet(path)
-    return int(obs.get["n"])
+    observed = state.observe(obs, F.coalesce(F.sum(F.col("changed").cast("long")), F.lit(0)).alias("n"))
+    table = bucketed_table(observed, path, ["node"], buckets)
+    return int(obs.get["n"]), table
 
 
 def weak_components(edges: DataFrame) -> DataFrame:
@@ -37,11 +39,14 @@ def weak_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     run = scratch_path(spark, "components")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Labels and neighbour lists share one bucketing by node, so a round
+    # shuffles only the labels being sent.
+    neighbours = bucketed_table(neighbours, f"{run}/neighbours", ["node"], buckets)
     state = graph_nodes(edges).select("node", F.col("node").alias("label"), F.lit(True).alias("changed"))
     k = 0
-    changed = _write(state, f"{run}/round-{k}", k)
+    changed, current = _write(state, f"{run}/round-{k}", k, buckets)
     while changed > 0:
-        current = spark.read.parquet(f"{run}/round-{k}")
         heard = (
             current.where("changed")
             .join(neighbours, "node")
@@ -53,10 +58,10 @@ def weak_components(edges: DataFrame) -> DataFrame:
             F.least("label", F.coalesce("heard", "label")).alias("label"),
             F.coalesce(F.col("heard") < F.col("label"), F.lit(False)).alias("changed"),
         )
-        changed = _write(merged, f"{run}/round-{k + 1}", k + 1)
+        changed, current = _write(merged, f"{run}/round-{k + 1}", k + 1, buckets)
         remove_own(spark, f"{run}/round-{k}")
         k += 1
-    return spark.read.parquet(f"{run}/round-{k}").select("node", F.col("label").alias("component"))
+    return current.select("node", F.col("label").alias("component"))
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
