@@ -165,3 +165,9 @@ def jaccard_similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_factorization_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latent-factor (ALS) predictions of each active user's held-out rating."""
     return ax.rating_factorization(_ratings(spark, tables_dir))
+
+
+def item_pair_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more often two items share raters than their popularity
+    alone predicts."""
+    return co.item_pair_lift(_ratings(spark, tables_dir))
