@@ -11,6 +11,8 @@ and a lost executor costs at most one round.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def _write(state: DataFrame, path: str, k: int, buckets: int) -> tuple[int, Data
     """Write one round's labels bucketed by node; return the number of
     labels that dropped (observed during the write) and the labels read
     back."""
-    obs = Observation(f"labels{k}")
+    obs = Observation(f"label-round-{k}-{uuid.uuid4().hex}")
     observed = state.observe(obs, F.coalesce(F.sum(F.col("changed").cast("long")), F.lit(0)).alias("n"))
     table = bucketed_table(observed, path, ["node"], buckets)
     return int(obs.get["n"]), table

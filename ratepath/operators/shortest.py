@@ -198,7 +198,7 @@ def _write_round(
     shuffling the state. The catalog entry used for that is dropped at once;
     the frame that was read keeps the files and their bucketing."""
     where = f"{run_dir.rstrip('/')}/round-{k:06d}-{uuid.uuid4().hex}"
-    obs = Observation(f"round{k}")
+    obs = Observation(f"route-round-{k}-{uuid.uuid4().hex}")
     observed = state.observe(
         obs,
         F.coalesce(F.sum(F.col("changed").cast("long")), F.lit(0)).alias("n"),
