@@ -155,3 +155,21 @@ def test_report_positions_follow_order(spark, scratch):
     assert [(r.position, r.line) for r in rows] == [
         (1, "C,1,S-C"), (2, "A,2,S-A"), (3, "B,2,S-B"), (4, "X,-1,"), (5, "Y,-1,")
     ]
+
+
+@pytest.mark.parametrize(
+    "edges,expected",
+    [
+        ("S,A,1 A,B,-2 B,A,1", True),
+        ("S,A,1 A,S,-5", True),
+        ("S,A,1 X,Y,-5 Y,X,1", False),  # negative cycle the source cannot reach
+        ("S,A,0 A,B,0 B,A,0", False),
+        ("S,A,1 A,A,-3", False),  # self-loops are ignored
+        ("S,A,2 A,B,-3", False),
+    ],
+)
+def test_negative_cycle_check(spark, edges, expected):
+    from ratepath.operators.routes import negative_cycle_check
+
+    rows = negative_cycle_check(edges_df(spark, edges), "S").collect()
+    assert [r.has_negative_cycle for r in rows] == [expected]
