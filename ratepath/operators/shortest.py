@@ -88,9 +88,6 @@ def _route_key(tie: str, paths: bool) -> list[str]:
     return key
 
 
-STATE_COLUMNS = ["source", "node", "distance", "hops", "via", "path", "changed"]
-
-
 def _initial_state(nodes: DataFrame, sources: list[str], paths: bool = True) -> DataFrame:
     """Every (source, node) pair, with each source reached from itself at
     cost 0. The sources are a short list given by the caller."""

@@ -7,7 +7,6 @@ DataFrame; the fixed parameters of each job are stated in its signature.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratepath.operators import approx as ax
 from ratepath.operators import co_ratings as co
