@@ -152,11 +152,26 @@ def canonical_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
+# Largest array built while repeating one row.
+EXPAND_CHUNK = 1 << 20
+
+
 def expand_copies(df: DataFrame) -> DataFrame:
-    """Repeat each row ``n`` times and drop ``n``."""
+    """Repeat each row ``n`` times and drop ``n``.
+
+    The copies are made in two steps, chunks and then rows within a chunk,
+    so no array held in memory grows past about ``EXPAND_CHUNK`` elements
+    however large ``n`` is."""
     cols = [c for c in df.columns if c != "n"]
-    return df.select(
-        *cols, F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_copy")
+    n = F.col("n").cast("bigint")
+    chunked = df.select(
+        *cols,
+        "n",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / F.lit(EXPAND_CHUNK)))).alias("_chunk"),
+    )
+    size = F.least(F.lit(EXPAND_CHUNK).cast("bigint"), n - F.col("_chunk") * F.lit(EXPAND_CHUNK))
+    return chunked.select(
+        *cols, F.explode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_copy")
     ).drop("_copy")
 
 

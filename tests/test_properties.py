@@ -128,3 +128,12 @@ def test_result_does_not_depend_on_partitioning(spark):
     base = sorted(map(tuple, co.co_ratings(df).collect()))
     for n in (1, 3, 13):
         assert sorted(map(tuple, co.co_ratings(df.repartition(n)).collect())) == base
+
+
+def test_expanding_copies_in_chunks(spark, monkeypatch):
+    from ratepath.operators import pairs
+
+    monkeypatch.setattr(pairs, "EXPAND_CHUNK", 3)
+    df = spark.createDataFrame([("a", 1), ("b", 7), ("c", 3), ("d", 6)], "k string, n bigint")
+    got = Counter(r.k for r in pairs.expand_copies(df).collect())
+    assert got == {"a": 1, "b": 7, "c": 3, "d": 6}
