@@ -37,6 +37,8 @@ GROUPS = 128
 LEAF_ROWS = 32
 # A cell with more documents than this is dealt out as pairs of blocks.
 BLOCK_ROWS = 2048
+# Rounds in which all documents of a cell are compared with one of them only.
+STAR_ROUNDS = 2
 
 _POINT = "id long, n_shingles long, set_key binary, cells array<long>, counts binary"
 
@@ -118,15 +120,21 @@ def _tree_pairs(percent: int):
         ids, comp, n = (rows[c].to_numpy() for c in ("id", "component", "n_shingles"))
         points = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint16).reshape(-1, GROUPS)
         part = rows["part"].to_numpy()
+        cells = rows["cells"].combine_chunks().flatten().to_numpy().reshape(len(cell), -1)
         edge = np.flatnonzero((np.diff(cell) != 0) | (np.diff(part) != 0)) + 1
         lefts, rights = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for a, b in zip([0, *edge.tolist()], [*edge.tolist(), len(cell)], strict=True):
             if comp[a:b].min() == comp[a:b].max():
                 continue
             for x, y in _cell_pairs(points[a:b], n[a:b], percent):
-                apart = comp[a + x] != comp[a + y]
-                lefts.append(ids[a + x[apart]])
-                rights.append(ids[a + y[apart]])
+                x, y = x + a, y + a
+                apart = comp[x] != comp[y]
+                x, y = x[apart], y[apart]
+                # A pair that meets in several cells is left to the first.
+                first = np.argmax(cells[x] == cells[y], axis=1)
+                own = cells[x, first] == cell[a]
+                lefts.append(ids[x[own]])
+                rights.append(ids[y[own]])
         x, y = np.concatenate(lefts), np.concatenate(rights)
         pairs = np.unique(np.stack([np.minimum(x, y), np.maximum(x, y)]), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
@@ -222,17 +230,33 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, cells:
     )
 
     filed = firsts.select("id", F.explode("cells").alias("cell"))
-    shared = filed.groupBy("cell").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
-    filed = materialize(filed.join(shared.drop("last_id"), "cell"), f"{run}/filed")
-    stars = filed.where("id > first_id").select(F.col("first_id").alias("a"), F.col("id").alias("b")).distinct()
-    near = materialize(_bounded(stars, firsts, percent), f"{run}/near")
-    links = _linked(near, texts, width, percent, f"{run}/star")
-
-    group = components(links)
-    filed = materialize(
-        filed.select("cell", "id").join(group, "id", "left").withColumn("component", F.coalesce("component", "id")),
-        f"{run}/grouped",
-    )
+    shared = filed.groupBy("cell").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("cell")
+    filed = materialize(filed.join(shared, "cell").withColumn("component", F.col("id")), f"{run}/filed")
+    links = None
+    for turn in range(STAR_ROUNDS):
+        # At first the same document leads all cells of a group; after that,
+        # those still apart meet another one in every cell.
+        lot = F.xxhash64("id", "cell", F.lit(turn)) if turn else F.col("id")
+        leaders = (
+            filed.groupBy("cell")
+            .agg(
+                F.min_by("id", lot).alias("leader"),
+                F.min_by("component", lot).alias("theirs"),
+                F.min("component").alias("low"),
+                F.max("component").alias("high"),
+            )
+            .where("low < high")
+        )
+        stars = filed.join(leaders, "cell").where("component <> theirs")
+        pairs = stars.select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct()
+        near = materialize(_bounded(pairs, firsts, percent), f"{run}/near-{turn}")
+        more = _linked(near, texts, width, percent, f"{run}/star-{turn}")
+        links = more if links is None else links.union(more)
+        group = components(links)
+        filed = materialize(
+            filed.select("cell", "id").join(group, "id", "left").withColumn("component", F.coalesce("component", "id")),
+            f"{run}/grouped-{turn}",
+        )
     open_cells = (
         filed.groupBy("cell")
         .agg(F.count(F.lit(1)).alias("rows"), F.min("component").alias("low"), F.max("component").alias("high"))
@@ -246,8 +270,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, cells:
         .withColumn("block", block)
         .withColumn("other", other)
         .withColumn("part", F.least("block", "other") * F.col("blocks") + F.greatest("block", "other"))
-        .join(firsts.select("id", "n_shingles", "counts"), "id")
-        .select("cell", "part", "id", "component", "n_shingles", "counts")
+        .join(firsts.select("id", "n_shingles", "counts", "cells"), "id")
+        .select("cell", "part", "id", "component", "n_shingles", "counts", "cells")
     )
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = (
