@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratepath.llm import decontaminate, language, mixing, ngram_join, pivots, secrets
+from ratepath.llm import (
+    decontaminate,
+    language,
+    likelihood,
+    mixing,
+    ngram_join,
+    pivots,
+    quality,
+    secrets,
+    token_counts,
+    toxicity,
+)
 from ratepath.session import read_table, scratch_path
 from ratepath.sources.store import materialize
 
@@ -35,12 +46,38 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.identify(docs.select("doc_id", "held_out", "text"), profiles).drop("text")
 
 
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log-probability of every document under an n-gram model and under
+    its words alone."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = likelihood.score_texts(docs, docs.where(~held_out(10, 0)))
+    return scored.select(
+        "doc_id", held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that repeat a benchmark passage, with the passage."""
     docs, benchmark = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
     return decontaminate.find_leaks(docs, benchmark)
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of good quality."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", held_out(3, 1).alias("held_out"))
+    good = read_table(spark, tables_dir, "labels").where(~held_out(3, 1) & (F.col("quality") == 1)).select("doc_id")
+    model = quality.learn_quality(docs.where("not held_out"), good)
+    return quality.score_quality(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, with the sentences that make it so."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", held_out(5, 0).alias("held_out"))
+    labels = read_table(spark, tables_dir, "labels").where(~held_out(5, 0))
+    model = toxicity.learn_toxicity(labels, docs)
+    return toxicity.score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted", "offending")
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and places of the secrets in every document."""
     found = secrets.scan(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
@@ -55,6 +92,11 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of subword tokens of every document."""
+    return token_counts.count_tokens(read_table(spark, tables_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix by source weights takes."""
     docs = read_table(spark, tables_dir, "documents")
