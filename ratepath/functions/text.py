@@ -13,8 +13,9 @@ INT_MIN = -2147483648
 INT_MAX = 2147483647
 
 # A whole number with an optional sign; at most ten significant digits can
-# still be a 32-bit value, so longer ones are rejected before any cast.
-_WHOLE = r"^[+-]?0*[0-9]{1,10}$"
+# still be a 32-bit value, so longer ones are rejected before any cast. The
+# number must end where the text does: ``$`` would also allow a line break.
+_WHOLE = r"^[+-]?0*[0-9]{1,10}\z"
 
 
 def fields(line: Column | str, delimiter: str) -> Column:
@@ -50,7 +51,7 @@ def is_int32(text: Column) -> Column:
 
 def trimmed_spaces(text: Column) -> Column:
     """``text`` without leading and trailing space characters."""
-    return F.regexp_replace(text, r"^ +| +$", "")
+    return F.regexp_replace(text, r"^ +| +\z", "")
 
 
 def as_int32(text: Column) -> Column:

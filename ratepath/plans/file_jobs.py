@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratepath.functions.text import holds_any
-from ratepath.operators.co_ratings import CO_RATING_FIELDS
+from ratepath.operators.co_ratings import CO_RATING_FIELDS, co_ratings
 from ratepath.operators.graph import graph_nodes
 from ratepath.operators.pairs import collapse_copies, item_pairs, repeated_entries
 from ratepath.operators.shortest import (
@@ -30,9 +30,9 @@ from ratepath.operators.shortest import (
 )
 from ratepath.session import path_exists, read_table, scratch_path
 from ratepath.sources import formats as fmt
-from ratepath.sources.files import write_shortest_paths
+from ratepath.sources.files import write_co_ratings, write_shortest_paths
 from ratepath.sources.lines import write_ordered_lines
-from ratepath.sources.store import materialize, replace_partitions
+from ratepath.sources.store import begin_load, finish_load, materialize, read_loaded, write_load
 
 REJECT_COLUMNS = ["file", "offset", "line", "reason"]
 
@@ -54,17 +54,16 @@ def _unsafe_rating_ids() -> Column:
     return holds_any(F.col("user_id"), "\t,") | holds_any(F.col("item_id"), " \t,")
 
 
-def rating_lines_split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(kept typed rows, rejected lines with reason) of raw rating lines."""
-    parsed = fmt.parse_rating_lines(lines)
-    kept = parsed.where(~_unsafe_rating_ids())
-    unsafe = (
-        parsed.where(_unsafe_rating_ids())
-        .select("file", "offset")
-        .join(lines.select("file", "offset", "line"), ["file", "offset"])
-        .select("file", "offset", "line", F.lit("unsafe_id").alias("reason"))
+def rating_lines_split(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """(kept typed rows, rejected lines with reason) of raw rating lines, which
+    are parsed once, into a table at ``path``."""
+    unsafe = F.when(_unsafe_rating_ids(), F.lit("unsafe_id"))
+    judged = fmt.judge_rating_lines(lines).withColumn("reason", F.coalesce("reason", unsafe))
+    staged = materialize(judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), path)
+    return (
+        staged.where("reason IS NULL").select("user_id", "item_id", "rating"),
+        staged.where("reason IS NOT NULL").select(*REJECT_COLUMNS),
     )
-    return kept, fmt.rating_line_rejects(lines).unionByName(unsafe)
 
 
 def history_lines_of(ratings: DataFrame) -> DataFrame:
@@ -82,25 +81,11 @@ def history_lines_of(ratings: DataFrame) -> DataFrame:
     )
 
 
-def co_rating_rows(ratings: DataFrame) -> DataFrame:
-    """Co-ratings (item_1, item_2, co_ratings) of typed rows."""
-    from ratepath.operators.co_ratings import co_ratings
-
-    return co_ratings(ratings)
-
-
-def write_co_rating_lines(table: DataFrame, path: str) -> None:
-    lines = table.select(
-        fmt.render_co_rating_line(F.col("item_1"), F.col("item_2"), F.col("co_ratings")).alias("line")
-    ).withColumn("_key", F.substring_index("line", "\t", 1))
-    write_ordered_lines(lines, path, ["_key"])
-
-
 def run_user_history_job(lines: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
     """Rating lines to history lines written in user byte order under
     ``out_dir``/histories; rejected lines go to ``out_dir``/rejects.
     Returns (user_id, line, n_entries)."""
-    kept, rejects = rating_lines_split(lines)
+    kept, rejects = rating_lines_split(lines, f"{out_dir}/parsed")
     rejects = materialize(rejects, f"{out_dir}/rejects")
     if strict:
         _fail_if_rejected(rejects, "rating lines")
@@ -114,14 +99,14 @@ def run_co_rating_job(lines: DataFrame, out_dir: str, strict: bool = False) -> D
     history line, then each item pair's co-rating line. In strict mode any
     rejected line fails the job before the outputs are written. Returns the
     co-ratings (item_1, item_2, co_ratings)."""
-    kept, rejects = rating_lines_split(lines)
+    kept, rejects = rating_lines_split(lines, f"{out_dir}/parsed")
     rejects = materialize(rejects, f"{out_dir}/rejects")
     if strict:
         _fail_if_rejected(rejects, "rating lines")
     histories = materialize(history_lines_of(kept), f"{out_dir}/history_table")
     write_ordered_lines(histories, f"{out_dir}/histories", ["user_id"])
-    table = materialize(co_rating_rows(kept), f"{out_dir}/co_rating_table")
-    write_co_rating_lines(table, f"{out_dir}/co_ratings")
+    table = materialize(co_ratings(kept), f"{out_dir}/co_rating_table")
+    write_co_ratings(table, f"{out_dir}/co_ratings")
     return table
 
 
@@ -153,7 +138,7 @@ def run_co_rating_from_histories_job(lines: DataFrame, out_dir: str, strict: boo
         _fail_if_rejected(rejects, "history lines")
     parsed = fmt.parse_history_lines(lines)
     table = materialize(co_ratings_from_history_lines(parsed), f"{out_dir}/co_rating_table")
-    write_co_rating_lines(table, f"{out_dir}/co_ratings")
+    write_co_ratings(table, f"{out_dir}/co_ratings")
     return table
 
 
@@ -208,25 +193,33 @@ def resumable_path_report(
 
 # Repeatable loads ----------------------------------------------------------
 
-def load_rating_files(lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
-    """Load raw rating lines into a typed table partitioned by file, and
-    their rejects into a quarantine table. Loading a file again replaces its
-    rows, never adds them twice. Returns the typed table."""
-    typed = fmt.parse_rating_lines(lines, with_time=True)
-    replace_partitions(typed, table_dir, "file")
-    replace_partitions(fmt.rating_line_rejects(lines), quarantine_dir, "file")
-    spark = lines.sparkSession
-    return spark.read.parquet(table_dir).select(
-        "file", "offset", "user_id", "item_id", "rating", "rated_at"
-    )
+def _load(lines: DataFrame, rows: DataFrame, rejects: DataFrame, table_dir: str) -> None:
+    load = begin_load(lines.sparkSession, table_dir)
+    write_load(rows, table_dir, "rows", load)
+    write_load(rejects, table_dir, "rejects", load)
+    finish_load(lines.select("file").distinct(), table_dir, load)
+
+
+def load_rating_files(lines: DataFrame, table_dir: str) -> DataFrame:
+    """Load raw rating lines into the typed table at ``table_dir``, with the
+    lines it cannot accept beside it (see :func:`quarantined_lines`). Loading
+    a file again replaces its rows. Returns the rows of all files loaded."""
+    _load(lines, fmt.parse_rating_lines(lines, with_time=True), fmt.rating_line_rejects(lines), table_dir)
+    columns = "file string, offset bigint, user_id string, item_id string, rating int, rated_at timestamp_ntz"
+    return read_loaded(lines.sparkSession, table_dir, "rows", columns, "file")
+
+
+def load_edge_files(lines: DataFrame, table_dir: str) -> DataFrame:
+    """Load raw edge lines into the typed table at ``table_dir``, as
+    :func:`load_rating_files` does."""
+    _load(lines, fmt.parse_edge_lines(lines), fmt.edge_line_rejects(lines), table_dir)
+    columns = "file string, offset bigint, src string, dst string, weight int"
+    return read_loaded(lines.sparkSession, table_dir, "rows", columns, "file")
 
 
-def load_edge_files(lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
-    """Load raw edge lines into a typed table partitioned by file, and their
-    rejects into a quarantine table; reloading a file replaces its rows."""
-    replace_partitions(fmt.parse_edge_lines(lines), table_dir, "file")
-    replace_partitions(fmt.edge_line_rejects(lines), quarantine_dir, "file")
-    return lines.sparkSession.read.parquet(table_dir).select("file", "offset", "src", "dst", "weight")
+def quarantined_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rejected lines of all files loaded so far, with their reasons."""
+    return read_loaded(spark, table_dir, "rejects", "file string, offset bigint, line string, reason string", "file")
 
 
 # Named jobs over a table folder -------------------------------------------
@@ -257,16 +250,14 @@ def shortest_path_job(spark: SparkSession, tables_dir: str, source: str = "N0")
 
 def ingest_rating_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the raw rating files into a typed table with a quarantine."""
-    out = scratch_path(spark, "rating-ingest")
     lines = read_table(spark, tables_dir, "rating_lines")
-    return load_rating_files(lines, f"{out}/ratings", f"{out}/quarantine")
+    return load_rating_files(lines, scratch_path(spark, "rating-ingest"))
 
 
 def ingest_edge_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the raw edge files into a typed table with a quarantine."""
-    out = scratch_path(spark, "edge-ingest")
     lines = read_table(spark, tables_dir, "edge_lines")
-    return load_edge_files(lines, f"{out}/edges", f"{out}/quarantine")
+    return load_edge_files(lines, scratch_path(spark, "edge-ingest"))
 
 
 def shortest_path_restart(

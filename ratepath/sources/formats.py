@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from ratepath.functions.ordering import from_epoch_seconds
 from ratepath.functions.text import as_int32, fail_if, fields, holds_any, is_int32, trimmed_spaces
 
+# A timestamp counts microseconds in 64 bits.
+MOST_SECONDS = (2**63 - 1) // 1_000_000
+
 STRICT = "strict"
 LENIENT = "lenient"
 
@@ -62,7 +65,8 @@ def _rating_reason() -> Column:
 def parse_rating_lines(lines: DataFrame, mode: str = LENIENT, with_time: bool = False) -> DataFrame:
     """Typed (file, offset, user_id, item_id, rating) rows of the valid
     rating lines; with ``with_time`` also ``rated_at`` from the fourth field
-    read as whole epoch seconds (null when missing or not a whole number)."""
+    read as whole epoch seconds (null when missing, not a whole number or
+    beyond what a timestamp can hold)."""
     parts = _rating_parts(lines)
     valid = _rating_reason().isNull()
     parts = _strict(parts, valid, "malformed rating line") if mode == STRICT else parts.where(valid)
@@ -74,11 +78,27 @@ def parse_rating_lines(lines: DataFrame, mode: str = LENIENT, with_time: bool =
         as_int32(F.col("_f3")).alias("rating"),
     ]
     if with_time:
-        epoch = F.when(F.col("_f4").rlike(r"^[+-]?[0-9]{1,12}$"), F.col("_f4").try_cast("bigint"))
+        seconds = F.when(F.col("_f4").rlike(r"^[+-]?[0-9]+\z"), F.col("_f4").try_cast("bigint"))
+        epoch = F.when(F.abs(seconds) <= MOST_SECONDS, seconds)
         cols.append(from_epoch_seconds(epoch).alias("rated_at"))
     return parts.select(*cols)
 
 
+def judge_rating_lines(lines: DataFrame) -> DataFrame:
+    """Every rating line in one pass: (file, offset, user_id, item_id, rating,
+    line, reason), with the raw line and the reason only where the reader
+    cannot accept it."""
+    return _rating_parts(lines).withColumn("reason", _rating_reason()).select(
+        "file",
+        "offset",
+        F.col("_f1").alias("user_id"),
+        F.col("_f2").alias("item_id"),
+        as_int32(F.col("_f3")).alias("rating"),
+        "line",
+        "reason",
+    )
+
+
 def rating_line_rejects(lines: DataFrame) -> DataFrame:
     """The rating lines the reader cannot accept, with the reason:
     ``too_few_fields`` or ``bad_rating``."""
@@ -132,12 +152,12 @@ def edge_line_rejects(lines: DataFrame) -> DataFrame:
 
 def _history_parts(lines: DataFrame) -> DataFrame:
     tab = F.instr(F.col("line"), "\t")
-    rest = F.substring(F.col("line"), tab + 1, F.lit(1 << 30))
+    rest = F.substr("line", tab + 1)
     tokens = F.filter(F.split(F.when(tab > 0, rest), " ", -1), lambda t: t != F.lit(""))
 
     def well_formed(t: Column) -> Column:
         comma = F.instr(t, ",")
-        return (comma > 0) & is_int32(F.substring(t, comma + 1, F.lit(1 << 30)))
+        return (comma > 0) & is_int32(F.substr(t, comma + 1))
 
     return lines.select(
         "file",
@@ -159,7 +179,7 @@ def _entries(tokens: Column) -> Column:
         comma = F.instr(t, ",")
         return F.struct(
             F.substring(t, 1, comma - 1).alias("item_id"),
-            as_int32(F.substring(t, comma + 1, F.lit(1 << 30))).alias("rating"),
+            as_int32(F.substr(t, comma + 1)).alias("rating"),
         )
 
     return F.transform(tokens, entry)

@@ -1,19 +1,20 @@
-"""Stored Parquet tables: staging a result once, and tables that receive
-upserts or whole-file loads.
-
-A stored table here is a folder of Parquet files, optionally partitioned by
-a column. Replacing one partition at a time uses Spark's dynamic partition
-overwrite, so loading a file twice replaces its rows instead of adding them
-again. Batches already merged are recorded in a small log table next to the
-data, so a rerun can skip them.
+"""Stored Parquet tables: staging a result once, and tables that grow by loads
+of whole files or batches.
+
+A load writes folders of its own and, last of all, the list of the files or
+batches it holds. Readers take each of those from the last load that lists it.
+Loading a file again therefore replaces all its rows, even by none, and a load
+that was stopped halfway shows nothing and harms nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratepath.session import path_exists
+from ratepath.session import list_dir, path_exists
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
@@ -23,38 +24,41 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write ``df`` into the table at ``path`` partitioned by
-    ``partition_col``, replacing exactly the partitions present in ``df``
-    and leaving all others as they are."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+def _read_loads(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The partitioned table at ``path`` with the columns of ``schema``, its
+    partition column among them; without rows when nothing was written yet.
+    Partition names stay the text they are."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
-    """The table at ``path`` with ``columns`` in that order, or None when it
-    has not been written yet."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).select(*columns)
+def begin_load(spark: SparkSession, path: str) -> str:
+    """The name of a new load into the tables under ``path``; names ascend."""
+    return f"load={len(list_dir(spark, f'{path}/log')):08d}-{uuid.uuid4().hex}"
+
+
+def write_load(rows: DataFrame, path: str, name: str, load: str) -> DataFrame:
+    """Write what ``load`` adds to table ``name`` and return it read back."""
+    target = f"{path}/{name}/{load}"
+    rows.write.parquet(target)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target)
+
 
+def finish_load(keys: DataFrame, path: str, load: str) -> None:
+    """Make ``load`` count, for the files or batches listed in ``keys``."""
+    keys.write.parquet(f"{path}/log/{load}")
 
-def merged_batches(spark: SparkSession, log_path: str) -> set[str]:
-    """Ids of the batches recorded as merged in the log at ``log_path``.
 
-    The log holds one short row per batch (a day, a file), so it is small
-    enough to read on the driver."""
-    if not path_exists(spark, log_path):
-        return set()
-    return {r["batch"] for r in spark.read.parquet(log_path).select("batch").distinct().collect()}
+def read_loaded(spark: SparkSession, path: str, name: str, columns: str, key: str) -> DataFrame:
+    """The rows of table ``name`` under ``path``, each file or batch (``key``)
+    from the last finished load that listed it."""
+    last = _read_loads(spark, f"{path}/log", f"{key} string, load string").groupBy(key).agg(F.max("load").alias("load"))
+    rows = _read_loads(spark, f"{path}/{name}", f"{columns}, load string")
+    return rows.join(last, [key, "load"], "left_semi").drop("load")
 
 
-def record_batches(spark: SparkSession, log_path: str, batches: list[str]) -> None:
-    """Append ``batches`` to the merge log."""
-    if batches:
-        rows = spark.createDataFrame([(b,) for b in batches], "batch string")
-        rows.withColumn("merged_at", F.current_timestamp()).write.mode("append").parquet(log_path)
+def loaded_keys(spark: SparkSession, path: str, key: str) -> set[str]:
+    """The batches loaded so far: one short value per batch, few enough for
+    the driver."""
+    return {r[0] for r in _read_loads(spark, f"{path}/log", f"{key} string").distinct().collect()}

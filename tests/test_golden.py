@@ -9,6 +9,7 @@ import os
 
 import pytest
 from ratepath.operators import shortest as sp
+from ratepath.operators.similarity import item_cosine_similarity, item_pearson_similarity
 from ratepath.plans import file_jobs
 from ratepath.plans.text_jobs import write_report_file
 from ratepath.sources import formats as fmt
@@ -173,3 +174,13 @@ def test_negative_cycle_check(spark, edges, expected):
 
     rows = negative_cycle_check(edges_df(spark, edges), "S").collect()
     assert [r.has_negative_cycle for r in rows] == [expected]
+
+
+def test_extreme_ratings_do_not_overflow(spark):
+    top = 2147483647  # the largest rating the type can hold, made up for the test
+    rows = [(u, i, top, None, None) for u in "abc" for i in ("1", "2")]
+    ratings = spark.createDataFrame(
+        rows, "user_id string, item_id string, rating int, rated_at timestamp_ntz, loaded_at timestamp_ntz"
+    )
+    assert [r.cosine for r in item_cosine_similarity(ratings).collect()] == [1.0]
+    assert [r.pearson for r in item_pearson_similarity(ratings).collect()] == [None]

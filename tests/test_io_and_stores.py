@@ -4,6 +4,7 @@ batch result."""
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -26,22 +27,25 @@ def rows_of(df):
     return sorted(norm(tuple(r)) for r in df.collect())
 
 
-def test_text_lines_have_byte_offsets(spark, scratch):
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_text_lines_have_byte_offsets(spark, scratch, ending):
     lines = ["u1::1::5::100", "", "ü2::0001::7", "u3::2::1::x::y"] * 20
-    folder = os.path.join(scratch, "in")
-    os.makedirs(folder)
-    with open(os.path.join(folder, "a.dat"), "w", encoding="utf-8") as fh:
-        fh.write("\n".join(lines) + "\n")
-    expected, offset = [], 0
-    for line in lines:
-        expected.append(("a.dat", offset, line))
-        offset += len(line.encode()) + 1
+    expected = []
+    for folder in ("a", "b"):  # files of one name in two folders stay apart
+        os.makedirs(os.path.join(scratch, "in", folder))
+        path = os.path.join(scratch, "in", folder, "part.dat")
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write(ending.join(lines) + ending)
+        offset = 0
+        for line in lines:
+            expected.append((f"file://{path}", offset, line))
+            offset += len((line + ending).encode())
     spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
     try:
-        got = sorted(tuple(r) for r in read_text_lines(spark, folder).collect())
+        got = sorted(tuple(r) for r in read_text_lines(spark, os.path.join(scratch, "in", "*")).collect())
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert got == sorted(expected)
+    assert [(f.replace("file:///", "file:/").replace("file:/", "file:///"), o, x) for f, o, x in got] == sorted(expected)
 
 
 def test_history_lines_round_trip(spark, small_dir, scratch):
@@ -62,12 +66,29 @@ def test_history_lines_round_trip(spark, small_dir, scratch):
     assert rows_of(back) == rows_of(rt.user_histories(ratings).select("user_id", "items"))
 
 
-def test_loading_a_file_twice_adds_nothing(spark, small_dir, scratch):
-    lines = read_table(spark, small_dir, "edge_lines")
-    first = rows_of(file_jobs.load_edge_files(lines, f"{scratch}/t", f"{scratch}/q"))
-    again = rows_of(file_jobs.load_edge_files(lines, f"{scratch}/t", f"{scratch}/q"))
-    assert first == again
-    assert len(first) == fmt.parse_edge_lines(lines).count()
+def test_loading_a_file_again_replaces_it(spark, scratch):
+    # Made-up rating files: one with a numeric name, one that gets corrected.
+    schema = "file string, offset bigint, line string"
+
+    def load(*rows):
+        table = file_jobs.load_rating_files(spark.createDataFrame(list(rows), schema), f"{scratch}/t")
+        return rows_of(table.select("file", "user_id", "rating")), rows_of(
+            file_jobs.quarantined_lines(spark, f"{scratch}/t").select("file", "line", "reason")
+        )
+
+    first = load(("0012", 0, "u::1::5"), ("x", 0, "u::1::seven"), ("x", 12, "v::1::7"))
+    assert first == ([("0012", "u", 5), ("x", "v", 7)], [("x", "u::1::seven", "bad_rating")])
+    assert load(("0012", 0, "u::1::5")) == first
+    assert load(("x", 0, "u::1::7")) == ([("0012", "u", 5), ("x", "u", 7)], [])
+    assert load(("x", 0, "nothing valid")) == ([("0012", "u", 5)], [("x", "nothing valid", "too_few_fields")])
+
+
+def test_numbers_end_where_the_field_does(spark):
+    lines = ["u::1::7\r", "u::1::7\n", "u::1:: 7 ::0001234567890123", "u::1::7::99999999999999999999"]
+    df = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "file string, offset bigint, line string")
+    got = fmt.parse_rating_lines(df, with_time=True).select("offset", F.year("rated_at").alias("y")).collect()
+    assert sorted(map(tuple, got)) == [(2, 41091), (3, None)]
+    assert fmt.rating_line_rejects(df).count() == 2
 
 
 def test_resumed_run_equals_uninterrupted(spark, small_dir, scratch):
@@ -78,29 +99,45 @@ def test_resumed_run_equals_uninterrupted(spark, small_dir, scratch):
     assert rows_of(resumed) == rows_of(sp.shortest_path_report(edges, "N0"))
 
 
-@pytest.mark.parametrize("store_kind", ["current", "history", "co_ratings"])
-def test_store_merges_are_idempotent_and_order_free(spark, small_dir, scratch, store_kind):
+STORES = {"current": inc.CurrentRatingsStore, "history": inc.HistoryStore, "co_ratings": inc.CoRatingStore}
+BATCH_RESULTS = {
+    "current": rt.latest_ratings,
+    "history": lambda r: rt.user_histories(r),
+    "co_ratings": co_ratings,
+}
+
+
+def _table(store, kind, **how):
+    return rows_of(store.current(**how).drop("last_loaded_at"))
+
+
+@pytest.mark.parametrize("kind", list(STORES))
+def test_stores_follow_their_batches(spark, small_dir, scratch, kind):
     ratings = read_table(spark, small_dir, "ratings")
     days = inc.batch_ids(ratings)
-    make = {
-        "current": lambda p: inc.CurrentRatingsStore(spark, p, buckets=4),
-        "history": lambda p: inc.HistoryStore(spark, p, buckets=4),
-        "co_ratings": lambda p: inc.CoRatingStore(spark, p, buckets=4),
-    }[store_kind]
-    one_by_one = make(f"{scratch}/a")
-    inc.merge_in_order(one_by_one, ratings, days, per_call=max(1, len(days) // 3))
-    # A batch merged again, with its log entry lost, must not change anything.
-    replay = make(f"{scratch}/a")
-    replay.log = f"{scratch}/other-log"
-    replay.merge(ratings, days[-5:])
-    at_once = make(f"{scratch}/b")
-    at_once.merge(ratings, days)
-    a, b = rows_of(one_by_one.current()), rows_of(at_once.current())
-    assert a == b
-    if store_kind == "current":
-        assert a == rows_of(rt.latest_ratings(ratings))
-    if store_kind == "co_ratings":
-        assert a == rows_of(co_ratings(ratings))
+    store = STORES[kind](spark, f"{scratch}/a")
+    assert _table(store, kind) == []
+    half = days[: len(days) // 2]
+    store.merge(ratings, half)
+    early = rows_of(BATCH_RESULTS[kind](ratings.where(inc.daily_batch() <= half[-1])))
+    assert _table(store, kind) == early
+
+    # A merge that stops before its end shows nothing, and a rerun completes it.
+    stopped = STORES[kind](spark, f"{scratch}/a")
+    write = stopped.write
+
+    def write_and_stop(*args):
+        write(*args)
+        raise KeyboardInterrupt
+
+    stopped.write = write_and_stop
+    with pytest.raises(KeyboardInterrupt):
+        stopped.merge(ratings, days)
+    assert _table(store, kind) == early
+    store.merge(ratings, days)
+    store.merge(ratings, days[-5:])
+    assert _table(store, kind) == rows_of(BATCH_RESULTS[kind](ratings))
+    assert _table(store, kind, as_of=half[-1]) == early
 
 
 def test_stream_in_many_micro_batches_equals_batch(spark, small_dir, scratch):
@@ -163,23 +200,19 @@ def test_canonical_pairs(spark):
     assert sorted(map(tuple, canonical_pairs(df).collect())) == [("10", "9", "u", 2, 1), ("10", "9", "v", 3, 4)]
 
 
-def test_daily_counts_stream_in_arrival_order_equals_batch(spark, small_dir, scratch):
-    ratings = read_table(spark, small_dir, "ratings")
-    landing = f"{scratch}/landing"
-    years = [r.y for r in ratings.select(F.year("loaded_at").alias("y")).distinct().orderBy("y").collect()]
-    for y in years:
-        # One file per year, written oldest first, so files arrive in loaded_at order.
-        ratings.where(F.year("loaded_at") == y).coalesce(1).write.mode("append").parquet(landing)
-    stream = rs.rating_stream(spark, landing, ratings.schema, files_per_batch=1)
-    store = rs.run_item_daily_counts(stream, f"{scratch}/store", f"{scratch}/late", f"{scratch}/ck")
-    on_time = ratings.where(
-        "user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL AND rated_at IS NOT NULL"
-    ).where(F.timestamp_diff("MICROSECOND", "rated_at", "loaded_at") <= 7 * 86400 * 1_000_000)
-    want = on_time.groupBy("item_id", F.to_date("rated_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating")
-    )
-    assert rows_of(store.current()) == rows_of(want)
-    closed = spark.read.parquet(store.inner.table).where("final").count()
-    assert closed > 0
-    late = spark.read.parquet(f"{scratch}/late")
-    assert late.where("kind <> 'late'").count() == 0
+def test_daily_counts_do_not_depend_on_micro_batches(spark, scratch):
+    # Made-up ratings; three arrive at the same moment but in two files.
+    at, late = dt.datetime(2020, 1, 5, 12), dt.datetime(2020, 1, 20)
+    rows = [("u", "i", 4, at, at), ("v", "i", 5, at, at), ("w", "i", 9, at, at), ("x", "i", 1, at, late), ("x", "j", 2, late, late)]
+    schema = "user_id string, item_id string, rating int, rated_at timestamp_ntz, loaded_at timestamp_ntz"
+    for part in (rows[:1], rows[1:4], rows[4:]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    for files in (1, 10):
+        stream = rs.rating_stream(spark, f"{scratch}/landing", spark.createDataFrame([], schema).schema, files_per_batch=files)
+        out = f"{scratch}/{files}"
+        store = rs.run_item_daily_counts(stream, f"{out}/store", f"{out}/late", f"{out}/ck")
+        assert sorted(map(tuple, store.current().collect())) == [
+            ("i", dt.date(2020, 1, 5), 3, 6.0, True),
+            ("j", dt.date(2020, 1, 20), 1, 2.0, False),
+        ]
+        assert [r.user_id for r in spark.read.parquet(f"{out}/late").collect()] == ["x"]
\ No newline at end of file
