@@ -84,7 +84,8 @@ def learn_profiles(labelled: DataFrame, rows_per_language: int = 2000, length: i
             for lang, texts in frame.groupby("lang")["text"]:
                 found = [gram_counts(t) for t in texts]
                 codes, counts = _count(np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found]))
-                yield pd.DataFrame({"lang": lang, "gram": codes, "n": counts})
+                if len(codes):
+                    yield pd.DataFrame({"lang": lang, "gram": codes, "n": counts})
 
     counts = (
         labelled.where(draw < share[F.col("lang")])

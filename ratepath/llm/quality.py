@@ -123,11 +123,14 @@ def learn_quality(docs: DataFrame, good: DataFrame, rows: int = 8000) -> Quality
 
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"features": [describe(t).tobytes() for t in frame["text"]]})
+            yield pd.DataFrame({"place": frame["place"], "features": [describe(t).tobytes() for t in frame["text"]]})
 
     samples = []
     for ids in (good, docs.select("doc_id")):
-        drawn = draw(docs.select("doc_id", "text"), ids, rows).mapInPandas(features, "features binary").collect()
+        # In hash order, so that halves of a sample are alike whatever the
+        # order of the table.
+        placed = draw(docs.select("doc_id", "text"), ids, rows).withColumn("place", F.xxhash64("doc_id"))
+        drawn = sorted(placed.mapInPandas(features, "place long, features binary").collect())
         samples.append(np.array([np.frombuffer(r["features"], np.float32) for r in drawn], np.float32))
     return fit_quality(*samples)
 

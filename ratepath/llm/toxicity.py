@@ -93,7 +93,8 @@ def learn_toxicity(labelled: DataFrame, docs: DataFrame, rows: int = 20_000, voc
         for frame in frames:
             for text, toxic in zip(frame["text"], frame["toxic"], strict=True):
                 names = {f for w in set(WORD.findall((text or "").lower())) for f in features(w)}
-                yield pd.DataFrame({"feature": list(names), "toxic": toxic})
+                if names:
+                    yield pd.DataFrame({"feature": list(names), "toxic": toxic})
 
     counts = sample.mapInPandas(held, "feature string, toxic int").groupBy("feature")
     # The gap between the smoothed log-shares, weighed by the number of
