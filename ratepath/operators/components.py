@@ -1,69 +1,77 @@
-"""Weakly connected components of the edge table by label propagation.
+"""Connected components of links between ids of any type that orders, for link
+tables of any size and shape, and of the edge table.
 
-Every node starts with its own id as label. Each round, only the nodes whose
-label dropped in the previous round send it to their neighbours (edges taken
-in both directions), each node keeps the smallest label it hears, and the
-loop stops when no label drops. A component's label ends as its smallest
-node id in byte order. Rounds are written as Parquet tables in the
-checkpoint folder, as in the route relaxation, so the lineage stays short
-and a lost executor costs at most one round.
+A node with very many neighbours is no bottleneck: its neighbours are combined
+inside every task where only their smallest counts, and the joins let Spark
+split it.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ratepath.operators.graph import graph_nodes, usable_edges
-from ratepath.session import bucketed_table, remove_own, scratch_path
+from ratepath.session import remove_own, scratch_path
+
+
+def _to_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
+    """Link every neighbour of an id to the id's smallest neighbour.
 
+    With ``both_ways`` only larger neighbours move (their links shorten at
+    once); otherwise only smaller neighbours count (chains fold up)."""
+    near = links.select(F.col("hi").alias("at"), F.col("lo").alias("to"))
+    if both_ways:
+        near = near.union(links.select("lo", "hi"))
+    least = near.groupBy("at").agg(F.least(F.min("to"), F.first("at")).alias("least"))
+    met = near.join(least, "at")
+    if both_ways:
+        moved = met.where(F.col("to") > F.col("at")).select(F.col("to").alias("hi"), F.col("least").alias("lo"))
+    else:
+        moved = met.select(F.col("to").alias("hi"), F.col("least").alias("lo")).union(
+            least.select(F.col("at").alias("hi"), F.col("least").alias("lo"))
+        )
+    return moved.where(F.col("hi") != F.col("lo")).distinct()
 
-def _write(state: DataFrame, path: str, k: int, buckets: int) -> tuple[int, DataFrame]:
-    """Write one round's labels bucketed by node; return the number of
-    labels that dropped (observed during the write) and the labels read
-    back."""
-    obs = Observation(f"label-round-{k}-{uuid.uuid4().hex}")
-    observed = state.observe(obs, F.coalesce(F.sum(F.col("changed").cast("long")), F.lit(0)).alias("n"))
-    table = bucketed_table(observed, path, ["node"], buckets)
-    return int(obs.get["n"]), table
+
+def components(links: DataFrame) -> DataFrame:
+    """(id, component): for every id in ``links`` (columns a, b) the smallest
+    id it can reach.
+
+    Alternates two local rewrites of the link table until it is a star around
+    each component's smallest id, which takes a number of rounds that grows
+    with the logarithm of the longest chain. Each round is a table in the
+    checkpoint folder, so the lineage stays short and lost executors cost at
+    most one round. Null ends are ignored."""
+    spark = links.sparkSession
+    run = scratch_path(spark, "components")
+    current = links.where("a != b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
+    before, turn = None, 0
+    while True:
+        seen = Observation(f"links-{turn}")
+        current.observe(
+            seen, F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)")).alias("sum")
+        ).write.parquet(f"{run}/{turn}")
+        state = (seen.get["n"], seen.get["sum"])
+        current = spark.read.parquet(f"{run}/{turn}")
+        if turn > 1:
+            remove_own(spark, f"{run}/{turn - 2}")
+        if state == before or not state[0]:
+            break
+        before, turn = state, turn + 1
+        current = _to_smallest(_to_smallest(current, True), False)
+    return current.select(F.col("hi").alias("id"), F.col("lo").alias("component")).union(
+        current.select("lo", "lo").distinct()
+    )
 
 
 def weak_components(edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node id of each node's weakly
     connected component, for every node of the usable edges."""
-    spark = edges.sparkSession
-    e = usable_edges(edges).where(F.col("src") != F.col("dst"))
-    neighbours = (
-        e.select(F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("x"))
-        .select(F.col("x.src").alias("node"), F.col("x.dst").alias("nbr"))
-        .distinct()
+    found = components(usable_edges(edges).select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    return graph_nodes(edges).join(found.withColumnRenamed("id", "node"), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
     )
-    run = scratch_path(spark, "components")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Labels and neighbour lists share one bucketing by node, so a round
-    # shuffles only the labels being sent.
-    neighbours = bucketed_table(neighbours, f"{run}/neighbours", ["node"], buckets)
-    state = graph_nodes(edges).select("node", F.col("node").alias("label"), F.lit(True).alias("changed"))
-    k = 0
-    changed, current = _write(state, f"{run}/round-{k}", k, buckets)
-    while changed > 0:
-        heard = (
-            current.where("changed")
-            .join(neighbours, "node")
-            .groupBy(F.col("nbr").alias("node"))
-            .agg(F.min("label").alias("heard"))
-        )
-        merged = current.join(heard, "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("heard", "label")).alias("label"),
-            F.coalesce(F.col("heard") < F.col("label"), F.lit(False)).alias("changed"),
-        )
-        changed, current = _write(merged, f"{run}/round-{k + 1}", k + 1, buckets)
-        remove_own(spark, f"{run}/round-{k}")
-        k += 1
-    return current.select("node", F.col("label").alias("component"))
 
 
 def component_sizes(components: DataFrame) -> DataFrame:

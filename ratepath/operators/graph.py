@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratepath.operators.skew import fan_out, split_hot_sources
 from ratepath.session import scratch_path
+from ratepath.sources.store import materialize
 
 # Out-edges of one node extended by one task; a node with more is split.
 MAX_FANOUT = 1_000_000
@@ -110,35 +111,60 @@ def _extend(paths: DataFrame, parted_edges: DataFrame, hot: DataFrame | None) ->
 
 
 def simple_paths(
-    edges: DataFrame, source: str, max_hops: int, max_fanout: int = MAX_FANOUT
+    edges: DataFrame, source: str, max_hops: int | None = None, max_fanout: int = MAX_FANOUT
 ) -> DataFrame:
-    """Every cycle-free path of 1 to ``max_hops`` edges from ``source``, with
-    its cost and hop count. Parallel edges give separate rows.
+    """Every cycle-free path from ``source`` of at most ``max_hops`` edges, or
+    of any length, with its cost and hop count. Parallel edges give separate
+    rows.
 
-    The number of such paths can grow exponentially with ``max_hops``, which
-    is why the bound is required."""
-    if max_hops < 1:
+    The number of such paths can grow exponentially with their length. Each
+    length is written out before the next is built from it."""
+    if max_hops is not None and max_hops < 1:
         raise ValueError("max_hops must be at least 1")
     e = usable_edges(edges)
-    frontier = seed_paths(e, source)
-    rounds = [frontier]
-    if max_hops > 1:
-        # A hub's out-edges are spread over several parts so that the paths
-        # reaching it are extended by many tasks, not one.
-        parted, hot = split_hot_sources(e, max_fanout, scratch_path(e.sparkSession, "path-edges"))
-        for _ in range(max_hops - 1):
-            frontier = _extend(frontier, parted, hot)
-            rounds.append(frontier)
-    out = rounds[0]
-    for r in rounds[1:]:
-        out = out.unionByName(r)
-    return out.select(
-        "node", "distance", (F.size("path") - 1).cast("int").alias("hops"), "path"
-    )
-
-
-def cheapest_simple_paths(edges: DataFrame, source: str, max_hops: int) -> DataFrame:
-    """Per node, the cheapest cycle-free path of at most ``max_hops`` edges:
+    run = scratch_path(e.sparkSession, "simple-paths")
+    # A hub's out-edges are spread over several parts so that the paths
+    # reaching it are extended by many tasks, not one.
+    parted, hot = split_hot_sources(e, max_fanout, f"{run}/edges")
+    found = frontier = materialize(seed_paths(e, source), f"{run}/1")
+    hops = 1
+    while hops != max_hops and not frontier.isEmpty():
+        hops += 1
+        frontier = materialize(_extend(frontier, parted, hot), f"{run}/{hops}")
+        found = found.unionByName(frontier)
+    return found.select("node", "distance", (F.size("path") - 1).cast("int").alias("hops"), "path")
+
+
+def simple_paths_within(edges: DataFrame, source: str, graph: str) -> DataFrame:
+    """Every cycle-free path from ``source``, of any length, in each of many
+    small graphs that the column ``graph`` tells apart: (graph, node, distance,
+    hops, path). Graphs share no node, even where the ids are equal."""
+    e = edges.where("src IS NOT NULL AND dst IS NOT NULL AND weight IS NOT NULL").select(
+        graph, F.col("src").alias("last"), F.col("dst").alias("next"), F.col("weight").cast("bigint").alias("weight")
+    )
+    run = scratch_path(e.sparkSession, "graph-paths")
+    start = F.array(F.lit(source))
+    frontier = e.select(graph).distinct().select(
+        graph, F.lit(source).alias("node"), F.lit(0).cast("bigint").alias("distance"), start.alias("path")
+    )
+    found, hops = None, 0
+    while found is None or not frontier.isEmpty():
+        hops += 1
+        steps = frontier.withColumnRenamed("node", "last").join(e, [graph, "last"])
+        grown = steps.where(~F.array_contains("path", F.col("next"))).select(
+            graph,
+            F.col("next").alias("node"),
+            (F.col("distance") + F.col("weight")).alias("distance"),
+            F.array_append("path", F.col("next")).alias("path"),
+        )
+        frontier = materialize(grown, f"{run}/{hops}")
+        found = frontier if found is None else found.unionByName(frontier)
+    return found.select(graph, "node", "distance", (F.size("path") - 1).cast("int").alias("hops"), "path")
+
+
+def cheapest_simple_paths(edges: DataFrame, source: str, max_hops: int | None) -> DataFrame:
+    """Per node, the cheapest cycle-free path of at most ``max_hops`` edges
+    (None: of any length):
     least cost, then fewest edges, then smallest node sequence."""
     best = F.min(F.struct("distance", "hops", "path")).alias("b")
     return (

@@ -36,15 +36,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratepath.operators.graph import usable_edges
+from ratepath.operators.graph import cheapest_simple_paths, graph_nodes, usable_edges
 from ratepath.operators.skew import fan_out, split_hot_sources
 from ratepath.session import bucketed_table, list_dir, path_exists, remove_own, scratch_path
 
 # Edges of one node handled by one task of the frontier join.
 MAX_FANOUT = 1_000_000
-# A frontier of at most this many nodes (a count observed exactly in the
-# previous round) is shipped whole to the tasks reading the edges.
-BROADCAST_FRONTIER_ROWS = 200_000
+# A frontier whose routes hold at most this many node ids (a bound from the
+# count observed in the previous round) is shipped whole to the tasks reading
+# the edges.
+BROADCAST_FRONTIER_IDS = 1_000_000
 
 
 class NegativeCycleError(RuntimeError):
@@ -79,6 +80,23 @@ def reversed_edges(edges: DataFrame) -> DataFrame:
     )
 
 
+def may_cycle_below_zero(edges: DataFrame) -> bool:
+    """Whether some edge of negative weight can lie on a cycle: one that
+    starts where another edge ends and ends where another starts."""
+    below = edges.where(F.col("weight") < 0)
+    if below.isEmpty():
+        return False
+    starts, ends = edges.select(F.col("src").alias("dst")), edges.select(F.col("dst").alias("src"))
+    return not below.join(starts, "dst", "left_semi").join(ends, "src", "left_semi").isEmpty()
+
+
+def relax_costs(edges: DataFrame, sources: list[str], tie: str = "path", max_fanout: int = MAX_FANOUT) -> Relaxed:
+    """The relaxation for callers that need no node sequences, which are kept
+    only where a negative cycle is possible. Fails on a reachable one."""
+    paths = may_cycle_below_zero(edges)
+    return require_no_negative_cycle(relax(edges, sources, tie=tie, max_fanout=max_fanout, paths=paths))
+
+
 def _route_key(tie: str, paths: bool) -> list[str]:
     key = ["distance", "hops"]
     if tie == "via":
@@ -133,13 +151,13 @@ def relax(
     ``stop_after_rounds`` ends the call after that many new rounds (to pause
     a run); the returned state is then partial.
 
-    With ``paths=False`` routes are compared by cost and hops only and no
-    node sequence is kept, which makes every round lighter; negative cycles
-    can then not be detected, so it is refused when any weight is negative.
+    With ``paths=False`` no node sequence is kept or compared, which makes
+    every round lighter; negative cycles can then not be detected, so it is
+    refused when there could be one (see :func:`may_cycle_below_zero`).
     """
     spark: SparkSession = edges.sparkSession
-    if not paths and not edges.where(F.col("weight") < 0).isEmpty():
-        raise ValueError("routes without paths need non-negative weights")
+    if not paths and may_cycle_below_zero(edges):
+        raise ValueError("routes without paths need edges that form no negative cycle")
     run_dir = progress_dir or scratch_path(spark, "relax")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     prepared, hot = split_hot_sources(edges, max_fanout, f"{run_dir}/edges-{uuid.uuid4().hex}")
@@ -164,7 +182,8 @@ def relax(
     while not cycles and changed > 0:
         if stop_after_rounds is not None and rounds - start_round >= stop_after_rounds:
             break
-        small = changed <= BROADCAST_FRONTIER_ROWS
+        length = rounds + 3 if paths else 2  # a route gains one node a round
+        small = hot is None and changed * length <= BROADCAST_FRONTIER_IDS
         changed, cycles, state, where = _write_round(
             _round(state, prepared, hot, key, small), run_dir, rounds + 1, buckets
         )
@@ -201,7 +220,7 @@ def _write_round(
         F.coalesce(F.sum(F.col("changed").cast("long")), F.lit(0)).alias("n"),
         F.coalesce(F.max(F.col("changed") & _revisit()), F.lit(False)).alias("cycle"),
     )
-    table = bucketed_table(observed, where, ["source", "node"], buckets)
+    table = bucketed_table(observed, where, ["source", "node"], buckets, aligned=True)
     metrics = obs.get
     return int(metrics["n"]), bool(metrics["cycle"]), table, where
 
@@ -309,7 +328,14 @@ def path_report(routes: DataFrame, nodes: DataFrame, source: str) -> DataFrame:
 
 def shortest_path_report(edges: DataFrame, source: str, max_fanout: int = MAX_FANOUT) -> DataFrame:
     """The cheapest route from ``source`` to every other node of the graph,
-    with unreachable nodes marked by distance -1 and an empty path."""
-    from ratepath.operators.graph import graph_nodes
+    with unreachable nodes marked by distance -1 and an empty path.
 
-    return path_report(cheapest_routes(edges, source, max_fanout), graph_nodes(edges), source)
+    Where a negative cycle is reachable, going round it would always be
+    cheaper; the cheapest cycle-free route is then found by listing all of
+    them, which only small graphs allow."""
+    result = relax(routing_edges(edges), [source], max_fanout=max_fanout)
+    if result.negative_cycle:
+        routes = cheapest_simple_paths(edges, source, None)
+    else:
+        routes = result.state.where(F.col("distance").isNotNull() & (F.col("node") != F.lit(source)))
+    return path_report(routes.select("node", "distance", "path"), graph_nodes(edges), source)

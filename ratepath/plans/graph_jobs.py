@@ -69,6 +69,11 @@ def simple_paths(
     return g.simple_paths(_edges(spark, tables_dir), source, max_hops)
 
 
+def all_simple_paths(spark: SparkSession, tables_dir: str, source: str = "N0") -> DataFrame:
+    """Every cycle-free path from the source in each of the small networks."""
+    return g.simple_paths_within(read_table(spark, tables_dir, "networks"), source, "network_id")
+
+
 def cheapest_simple_paths(
     spark: SparkSession, tables_dir: str, source: str = "N0", max_hops: int = 3
 ) -> DataFrame:

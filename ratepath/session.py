@@ -113,14 +113,22 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
-def bucketed_table(df: DataFrame, path: str, keys: list[str], buckets: int) -> DataFrame:
+def bucketed_table(
+    df: DataFrame, path: str, keys: list[str], buckets: int, aligned: bool = False
+) -> DataFrame:
     """Write ``df`` at ``path`` bucketed by ``keys`` and return it read back.
 
+    Rows are first sent to one task per bucket, so that there is one file per
+    bucket and not one per task and bucket. ``aligned`` leaves that out for
+    frames that already have those partitions.
+
     Joins and aggregates on ``keys`` then read it without a shuffle. The
     catalog entry that carries the bucketing is dropped at once; the frame
     already read keeps the files and their bucketing."""
     spark = df.sparkSession
     name = f"ratepath_{uuid.uuid4().hex}"
+    if not aligned:
+        df = df.repartition(buckets, *keys)
     df.write.bucketBy(buckets, *keys).option("path", path).saveAsTable(name)
     table = spark.table(name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -9,9 +9,11 @@ import os
 
 import pytest
 from ratepath.operators import shortest as sp
+from ratepath.operators.graph import simple_paths_within
 from ratepath.operators.similarity import item_cosine_similarity, item_pearson_similarity
 from ratepath.plans import file_jobs
 from ratepath.plans.text_jobs import write_report_file
+from ratepath.session import bucketed_table
 from ratepath.sources import formats as fmt
 
 # Made-up rating lines: string order of ids and leading zeros (u1), missing
@@ -133,9 +135,34 @@ def test_report_lines_in_order(spark, scratch, edges, expected):
 
 
 @pytest.mark.parametrize("edges", ["S,A,1 A,B,-2 B,A,1", "S,A,1 A,S,-5"])
-def test_negative_cycle_fails(spark, edges):
+def test_negative_cycle_fails_where_routes_are_relaxed(spark, edges):
     with pytest.raises(sp.NegativeCycleError):
-        sp.shortest_path_report(edges_df(spark, edges), "S").collect()
+        sp.cheapest_routes(edges_df(spark, edges), "S").collect()
+
+
+@pytest.mark.parametrize(
+    "edges,expected",
+    [
+        ("S,A,1 A,B,-2 B,A,1 B,C,4", {("A", 1, "S-A"), ("B", -1, "S-A-B"), ("C", 3, "S-A-B-C")}),
+        ("S,A,1 A,S,-5 S,B,9 A,B,3 X,Y,1", {("A", 1, "S-A"), ("B", 4, "S-A-B"), ("X", -1, ""), ("Y", -1, "")}),
+    ],
+)
+def test_report_with_a_negative_cycle_has_the_cheapest_cycle_free_routes(spark, edges, expected):
+    assert set(map(tuple, sp.shortest_path_report(edges_df(spark, edges), "S").collect())) == expected
+
+
+def test_paths_in_many_small_graphs(spark):
+    rows = [(1, "S", "A", 1), (1, "A", "S", -9), (1, "A", "AA", 2), (2, "A", "B", 1), (2, None, "B", 1), (3, "S", "A", 5), (3, "S", "A", 5)]
+    df = spark.createDataFrame(rows, "graph long, src string, dst string, weight int")
+    got = sorted(map(tuple, simple_paths_within(df, "S", "graph").collect()))
+    assert got == [(1, "A", 1, 1, ["S", "A"]), (1, "AA", 3, 2, ["S", "A", "AA"]), (3, "A", 5, 1, ["S", "A"]), (3, "A", 5, 1, ["S", "A"])]
+    assert simple_paths_within(df.where("false"), "S", "graph").collect() == []
+
+
+def test_bucketed_tables_have_a_file_per_bucket(spark, scratch):
+    rows = spark.range(0, 500, 1, 16)
+    assert bucketed_table(rows, f"{scratch}/t", ["id"], 4).count() == 500
+    assert len(glob.glob(f"{scratch}/t/part-*")) == 4
 
 
 def test_empty_graph_gives_empty_report(spark):

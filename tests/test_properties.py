@@ -8,6 +8,7 @@ from collections import Counter
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
 from ratepath.operators import co_ratings as co
 from ratepath.operators import shortest as sp
 from ratepath.operators.graph import simple_paths
@@ -114,6 +115,9 @@ def test_simple_paths_match_brute_force(spark, edges):
 
     walk(["S"], 0)
     assert got == want
+    longer = simple_paths(df, "S").where("hops > 3")
+    assert longer.where(F.size(F.array_distinct("path")) != F.size("path")).isEmpty()
+    assert longer.where("hops = 4").isEmpty() or not simple_paths(df, "S", 4).where("hops = 4").isEmpty()
 
 
 def test_pair_count_formula(spark):
