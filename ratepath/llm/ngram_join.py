@@ -28,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratepath.llm.graph import components
 from ratepath.llm.words import mix, shingle_sets
+from ratepath.operators.components import components
 from ratepath.session import join_small, scratch_path
 from ratepath.sources.store import materialize
 

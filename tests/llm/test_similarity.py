@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratepath.llm import ngram_join, pivots
-from ratepath.llm.graph import components
+from ratepath.operators.components import components
 
 TEXTS = "doc_id long, text string"
 
