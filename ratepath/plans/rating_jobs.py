@@ -101,6 +101,16 @@ def co_rating_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sim.co_rating_agreement(_ratings(spark, tables_dir))
 
 
+def user_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Common items of every two users and how their ratings agree."""
+    return sim.user_overlap(_ratings(spark, tables_dir))
+
+
+def top_rated_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-rated items of every catalogue category."""
+    return sim.top_rated_by_category(_ratings(spark, tables_dir), read_table(spark, tables_dir, "item_catalogue"))
+
+
 def item_cosine_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cosine similarity of every co-rated item pair."""
     return sim.item_cosine_similarity(_ratings(spark, tables_dir))

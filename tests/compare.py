@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["ratings", "rating_lines", "history_lines", "edges", "edge_lines"]
+TABLES = ["ratings", "rating_lines", "history_lines", "edges", "edge_lines", "item_catalogue", "networks"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
