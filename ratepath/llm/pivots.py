@@ -43,13 +43,13 @@ def choose_pivots(vectors: DataFrame, rows: int) -> np.ndarray:
     at most, from a sample of twice as many drawn by a hash of the id."""
     sample = 2 * min(MOST_PIVOTS, max(32, int(4 * rows**0.5)))
     drawn = vectors.orderBy(F.xxhash64("id", F.lit("pivot")), "id").limit(sample).select("vector").collect()
-    pivots: list[np.ndarray] = []
-    for vector in _unit(np.array([r["vector"] for r in drawn], np.float64)):
-        if 2 * len(pivots) >= sample:
-            break
-        if not pivots or (np.array(pivots) @ vector).max() < PIVOT_COSINE:
-            pivots.append(vector)
-    return np.array(pivots)
+    units = _unit(np.array([r["vector"] for r in drawn], np.float64))
+    pivots, found = np.zeros((sample // 2, units.shape[1])), 0
+    for vector in units:
+        if found < len(pivots) and (pivots[:found] @ vector).max(initial=-1) < PIVOT_COSINE:
+            pivots[found] = vector
+            found += 1
+    return pivots[:found]
 
 
 def _describe(pivots):
