@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratepath.operators.skew import hot_key_splits
-from ratepath.session import join_small
+from ratepath.session import join_small, scratch_path
+from ratepath.sources.store import materialize
 
 # Distinct rows of one user handled by one block; one pair of blocks yields
 # at most about 4 million pair rows.
@@ -51,7 +52,8 @@ def item_pairs(
     value column and ``n``, the number of original row combinations the pair
     row stands for. Rows of one user on the same item never pair.
     """
-    base = rows.select(user, item, *values, "n")
+    # Written once: the search for heavy users and both sides of the join read it.
+    base = materialize(rows.select(user, item, *values, "n"), scratch_path(rows.sparkSession, "pair-rows"))
     hot = hot_key_splits(base, [user], block_rows)
     if hot.isEmpty():
         return _plain_pairs(base, values, user, item)
