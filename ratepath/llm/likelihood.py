@@ -110,14 +110,23 @@ def _count_ngrams(texts: DataFrame, known, least: int) -> list[tuple[int, int]]:
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(n, pa.int64())], ["code", "n"])
 
     counts = texts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    return sorted((r["code"], r["n"]) for r in counts.where(F.col("n") >= least).toLocalIterator())
-
-
-def learn(texts: DataFrame, counts: DataFrame, total: int, distinct: int, least_share: float = LEAST_SHARE, order: int = ORDER) -> Automaton:
+    found = counts.where(F.col("n") >= least).select("code", "n").toArrow()
+    return sorted(zip(*(column.to_pylist() for column in found.columns), strict=True))
+
+
+def learn(
+    texts: DataFrame,
+    counts: DataFrame,
+    total: int,
+    distinct: int,
+    least_share: float = LEAST_SHARE,
+    order: int = ORDER,
+) -> Automaton:
     """The automaton of ``texts`` (text), given the counts of all their words
     (unit, n), the number of words and of distinct words."""
     sc = texts.sparkSession.sparkContext
-    frequent = sorted((-r["n"], r["unit"]) for r in frequent_units(counts).toLocalIterator())
+    top = frequent_units(counts).select(-F.col("n"), "unit").toArrow()
+    frequent = sorted(zip(*(column.to_pylist() for column in top.columns), strict=True))
     ids = {unit.encode(): k for k, (_, unit) in enumerate(frequent, 1)}
     floor = total + ADDED * (distinct + 1)
     alone = [0.0, *((ADDED - n) / floor for n, _ in frequent)]

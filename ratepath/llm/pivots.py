@@ -141,8 +141,12 @@ def similar_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     usable = ids.where(F.col("id").isNotNull() & ~odd & F.exists("vector", lambda x: x != 0))
     lengths = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if lengths is None:
-        lone = F.col("id")
-        return ids.select(lone.alias("vec_id"), F.lit(0).cast("long").alias("n_links"), lone.alias("component_id"), lone.isNotNull().alias("kept"))
+        return ids.select(
+            F.col("id").alias("vec_id"),
+            F.lit(0).cast("long").alias("n_links"),
+            F.col("id").alias("component_id"),
+            F.col("id").isNotNull().alias("kept"),
+        )
     usable = usable.where(F.size("vector") == lengths["n"])
     alike = materialize(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("id").alias("copies")), f"{run}/alike")
     pivots = spark.sparkContext.broadcast(choose_pivots(alike, alike.count()))

@@ -73,8 +73,9 @@ def count_tokens(docs: DataFrame, model_path: str | None = None, limit: int = 40
     table = materialize(
         count_units(docs, pre_tokens).mapInArrow(encode, "unit string, n long, pieces long"), f"{run}/table"
     )
-    frequent = {r["unit"]: r["pieces"] for r in frequent_units(table).select("unit", "pieces").toLocalIterator()}
-    known = docs.sparkSession.sparkContext.broadcast(frequent)
+    frequent = frequent_units(table).select("unit", "pieces").toArrow()
+    pieces_of = dict(zip(*(column.to_pylist() for column in frequent.columns), strict=True))
+    known = docs.sparkSession.sparkContext.broadcast(pieces_of)
 
     def read(text: str) -> tuple[tuple, dict]:
         tokens, rest, pieces = 0, {}, known.value

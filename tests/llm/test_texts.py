@@ -71,7 +71,8 @@ def plain_search(text):
 def test_secrets_equal_a_plain_search():
     rng = random.Random(9)
     # Pieces of made-up credentials in any order.
-    pieces = ["password", "PassWd", "token", "api_key", "APIKEY", "secret", '"', "'", " ", ":", "=", "abc123", "AKIA", "AKIA" + "X7" * 9, "0123456789abcdef" * 2, "İ", "ſecret", "é", "\n", "K"]
+    pieces = ["password", "PassWd", "token", "api_key", "APIKEY", "secret", '"', "'", " ", ":", "=", "abc123"]
+    pieces += ["AKIA", "AKIA" + "X7" * 9, "0123456789abcdef" * 2, "İ", "ſecret", "é", "\n", "K"]
     for _ in range(3000):
         text = "".join(rng.choices(pieces, k=rng.randrange(12)))
         assert [(a, b, k) for a, b, k, _ in secrets.find_secrets(text) if k < 3] == plain_search(text)
