@@ -22,6 +22,8 @@ MASKS = ("110100111", "111001011", "101110011")
 # Matching words that make a leak; a shorter passage needs this share of its own.
 LEAK_WORDS = 13
 LEAK_SHARE = 0.8
+# More passages than this are joined by a shuffle instead of sent to all tasks.
+PASSAGES_SENT = 50_000
 # What a replaced word takes from a stretch of matching ones.
 PENALTY = 2
 
@@ -35,16 +37,13 @@ def tokens(text: Column | str) -> Column:
 def _seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     """(id, place, seed) for every mask at every word of (id, words)."""
     span = len(masks[0])
-    hashed = rows.select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("h")).where(F.size("h") >= span)
-
-    def at(i: Column) -> Column:
-        picked = [[F.get("h", i + k) for k, bit in enumerate(mask) if bit == "1"] for mask in masks]
-        return F.array(*(F.xxhash64(F.lit(n), *words) for n, words in enumerate(picked)))
-
-    seeds = F.flatten(F.transform(F.sequence(F.lit(0), F.size("h") - span), at))
-    return hashed.select("id", F.posexplode(seeds).alias("place", "seed")).withColumn(
-        "place", F.floor(F.col("place") / len(masks)).cast("int")
-    )
+    hashed = rows.select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("h"))
+    places = F.when(F.size("h") >= span, F.sequence(F.lit(0), F.size("h") - span))
+    # Unrolled before hashing, so that the hashes are compiled code.
+    placed = hashed.select("id", "h", F.explode(places).alias("place"))
+    picked = [[F.get("h", F.col("place") + k) for k, bit in enumerate(mask) if bit == "1"] for mask in masks]
+    seeds = F.array(*(F.xxhash64(F.lit(n), *words) for n, words in enumerate(picked)))
+    return placed.select("id", "place", F.explode(seeds).alias("seed"))
 
 
 def _best_stretch(equal: Column) -> Column:
@@ -72,7 +71,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = M
     run = scratch_path(docs.sparkSession, "leaks")
     texts = docs.select(F.col("doc_id").alias("id"), "text").where("id is not null and text is not null")
     items = materialize(
-        benchmark.select(tokens("text").alias("words"), "item_id").groupBy("words").agg(F.min("item_id").alias("id")).where("id is not null"),
+        benchmark.select(tokens("text").alias("words"), "item_id")
+        .groupBy("words")
+        .agg(F.min("item_id").alias("id"))
+        .where("id is not null"),
         f"{run}/items",
     )
     wanted = materialize(
@@ -90,7 +92,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = M
     part = F.slice("words", F.greatest(F.lit(0), F.col("first_word")) + 1, F.size("passage") - start)
     equal = F.zip_with(part, F.slice("passage", start + 1, F.size("passage")), lambda a, b: F.coalesce(a == b, F.lit(False)))
     scored = (
-        join_small(lines, passages, "item_id")
+        join_small(lines, passages, "item_id", max_rows=PASSAGES_SENT)
         .join(found, "id")
         .select("id", "item_id", "first_word", F.size("passage").alias("n"), equal.alias("equal"))
         .withColumn("matched", _best_stretch(F.col("equal")))
