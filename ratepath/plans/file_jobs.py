@@ -106,7 +106,8 @@ def run_co_rating_job(lines: DataFrame, out_dir: str, strict: bool = False) -> D
     histories = materialize(history_lines_of(kept), f"{out_dir}/history_table")
     write_ordered_lines(histories, f"{out_dir}/histories", ["user_id"])
     table = materialize(co_ratings(kept), f"{out_dir}/co_rating_table")
-    write_co_ratings(table, f"{out_dir}/co_ratings")
+    # Ids come from lines that were accepted, so none of them stops the job.
+    write_co_ratings(table, f"{out_dir}/co_ratings", unsafe="")
     return table
 
 
@@ -138,7 +139,8 @@ def run_co_rating_from_histories_job(lines: DataFrame, out_dir: str, strict: boo
         _fail_if_rejected(rejects, "history lines")
     parsed = fmt.parse_history_lines(lines)
     table = materialize(co_ratings_from_history_lines(parsed), f"{out_dir}/co_rating_table")
-    write_co_ratings(table, f"{out_dir}/co_ratings")
+    # Ids come from lines that were accepted, so none of them stops the job.
+    write_co_ratings(table, f"{out_dir}/co_ratings", unsafe="")
     return table
 
 

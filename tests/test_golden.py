@@ -211,3 +211,10 @@ def test_extreme_ratings_do_not_overflow(spark):
     )
     assert [r.cosine for r in item_cosine_similarity(ratings).collect()] == [1.0]
     assert [r.pearson for r in item_pearson_similarity(ratings).collect()] == [None]
+
+
+def test_ids_with_brackets_pass_through_the_co_rating_job(spark, scratch):
+    lines = [("f", 0, "u(1)::a::5"), ("f", 11, "u(1)::b)::6")]  # made-up ids
+    df = spark.createDataFrame(lines, "file string, offset bigint, line string")
+    file_jobs.run_co_rating_job(df, scratch)
+    assert text_lines(f"{scratch}/co_ratings") == ["(a,b))\t[(u(1),5,6)]"]
