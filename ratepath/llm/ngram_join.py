@@ -188,6 +188,17 @@ def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int, path:
     )
 
 
+def _joined_so_far(links: DataFrame) -> DataFrame:
+    """(id, component): the smallest neighbour of each document's smallest
+    neighbour. Equal only for documents that links connect, and nearly always
+    equal for those, which is enough to leave out pairs that add nothing."""
+    near = links.select(F.col("a").alias("id"), F.col("b").alias("other")).union(links.select("b", "a"))
+    least = near.groupBy("id").agg(F.min("other").alias("other"))
+    least = least.select("id", F.least("id", "other").alias("low"))
+    further = least.select(F.col("id").alias("low"), F.col("low").alias("component"))
+    return least.join(further, "low").select("id", "component")
+
+
 def _bounded(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """The pairs whose points allow a link."""
 
@@ -199,9 +210,11 @@ def _bounded(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
             ok = _may_link(a, b, batch["na"].to_numpy(), batch["nb"].to_numpy(), percent)
             yield batch.select(["a", "b"]).filter(pa.array(ok))
 
-    sized = pairs.join(points.select(F.col("id").alias("a"), F.col("n_shingles").alias("na"), F.col("counts").alias("pa")), "a").join(
-        points.select(F.col("id").alias("b"), F.col("n_shingles").alias("nb"), F.col("counts").alias("pb")), "b"
+    first, second = (
+        points.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n{x}"), F.col("counts").alias(f"p{x}"))
+        for x in "ab"
     )
+    sized = pairs.join(first, "a").join(second, "b")
     near = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
     return sized.where(near).mapInArrow(run, "a long, b long")
 
@@ -252,7 +265,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, cells:
         near = materialize(_bounded(pairs, firsts, percent), f"{run}/near-{turn}")
         more = _linked(near, texts, width, percent, f"{run}/star-{turn}")
         links = more if links is None else links.union(more)
-        group = components(links)
+        group = _joined_so_far(links)
         filed = materialize(
             filed.select("cell", "id").join(group, "id", "left").withColumn("component", F.coalesce("component", "id")),
             f"{run}/grouped-{turn}",
