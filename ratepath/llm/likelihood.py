@@ -4,196 +4,223 @@ automaton.
 The model's states are the contexts that n-grams of the training texts leave.
 A word follows an arc out of the current state if the n-gram is known;
 otherwise the failure arc leads to the next shorter context at the price of its
-backoff weight, down to the smoothed probability of the word alone. One pass
-over a text carries the state along and adds up the log-probabilities.
+backoff weight, down to the smoothed probability of the word alone.
 
-Single words are counted in full and looked up for every document. N-grams of
-two and more words become states if they make up at least a set share of the
-training words, so there are never more of them than one over that share, and
-every task can hold the automaton.
+Every word is part of the model, and so is every longer n-gram that occurs
+``LEAST`` times or more; the automaton grows with the training texts and no task
+ever holds it. The texts are dealt into packs. A pack sends the hashes of its
+distinct n-grams to the buckets they belong to, which add up what all packs say
+of an n-gram and send the sums back. The first exchange settles how often words
+and pairs occur, the second how often three words do whose pairs are both known
+(no others can be), the third the weights of the failure arcs. After that a pack
+has all arcs that its own texts can take.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratepath.llm.lexicon import count_units, frequent_units, look_up, read_documents
+from ratepath.llm.words import hashed_words, mix
 from ratepath.session import scratch_path
 from ratepath.sources.store import materialize
 
-ORDER = 3
-LEAST_SHARE = 4e-6
+LEAST = 2
 DISCOUNT = 0.5
 ADDED = 0.1
-# An end that no text can contain as a word, and the state before a text.
-END = "\n"
-START = 0
-_BITS = 20
-
-
-def words(text: str) -> list[bytes]:
-    """Words of a text with A-Z in lower case; bytes, since both steps then
-    leave all other characters alone."""
-    return text.encode().lower().split()
-
-
-def _sentence(text: str) -> list[bytes]:
-    return [*words(text), END.encode()]
-
-
-class Automaton(NamedTuple):
-    """``ids`` numbers the frequent words from 1, ``alone`` has their own
-    log-probabilities. ``arcs`` leads from (state << 20 | word) to the
-    log-probability and the next state, ``fail`` from a state to its backoff
-    weight and the next shorter one; the state without any context is -1."""
-
-    ids: dict[bytes, int]
-    alone: list[float]
-    arcs: dict[int, tuple[float, int]]
-    fail: dict[int, tuple[float, int]]
-
-    def read(self, tokens: list[bytes]) -> tuple[float, dict[bytes, int]]:
-        """The log-probability of a text without what its rare words add
-        alone, and those words with their numbers."""
-        total, state, rare = 0.0, START, {}
-        ids, alone, arcs, fail = self
-        for token in tokens:
-            word = ids.get(token)
-            if word is None:
-                rare[token] = rare.get(token, 0) + 1
-            while state >= 0:
-                arc = arcs.get(state << _BITS | word) if word is not None else None
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                weight, state = fail.get(state, (0.0, -1))
-                total += weight
-            else:
-                if word is not None:
-                    total += alone[word]
-                    state = word if word in fail else -1
-        return total, rare
-
-
-def _count_ngrams(texts: DataFrame, known, least: int) -> list[tuple[int, int]]:
-    """(context state << 20 | word, n) of every word after a known context of
-    the longest kind so far, if it occurs ``least`` times or more.
-    ``known`` holds the frequent words and, for each shorter kind, the sorted
-    arcs with the states they lead to."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, steps = known.value
-        for batch in batches:
-            codes = []
-            for text in batch["text"]:
-                line = np.array([START, *(ids.get(t, -1) for t in _sentence(text.as_py() or ""))], np.int64)
-                state = line
-                for k in range(len(steps) + 1):
-                    word = line[k + 1 :]
-                    state = state[:-1]
-                    held = (state >= 0) & (word >= 0)
-                    code = np.where(held, state << _BITS | word, -1)
-                    if k < len(steps):  # on to the state that the arc leads to
-                        arcs, states = steps[k]
-                        at = np.searchsorted(arcs, code).clip(max=len(arcs) - 1)
-                        state = np.where(arcs[at] == code, states[at], -1)
-                codes.append(code[held])
-            found, n = np.unique(np.concatenate(codes), return_counts=True) if codes else (np.zeros(0, np.int64),) * 2
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(n, pa.int64())], ["code", "n"])
-
-    counts = texts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    found = counts.where(F.col("n") >= least).select("code", "n").toArrow()
-    return sorted(zip(*(column.to_pylist() for column in found.columns), strict=True))
-
-
-def learn(
-    texts: DataFrame,
-    counts: DataFrame,
-    total: int,
-    distinct: int,
-    least_share: float = LEAST_SHARE,
-    order: int = ORDER,
-) -> Automaton:
-    """The automaton of ``texts`` (text), given the counts of all their words
-    (unit, n), the number of words and of distinct words."""
-    sc = texts.sparkSession.sparkContext
-    top = frequent_units(counts).select(-F.col("n"), "unit").toArrow()
-    frequent = sorted(zip(*(column.to_pylist() for column in top.columns), strict=True))
-    ids = {unit.encode(): k for k, (_, unit) in enumerate(frequent, 1)}
-    floor = total + ADDED * (distinct + 1)
-    alone = [0.0, *((ADDED - n) / floor for n, _ in frequent)]
-    times = {k: -n for k, (n, _) in enumerate(frequent, 1)}  # by state
-    times[START] = times.get(ids.get(END.encode(), -1), 0)
-    least = max(2, math.ceil(least_share * total))
-
-    # A state's shorter state; the single words lead to no context at all.
-    shorter: dict[int, int] = dict.fromkeys(times, -1)
-    chance: dict[int, float] = {}  # of an arc, by its code
-    target: dict[int, int] = {}
-    left: dict[int, float] = {}  # of a state: what backing off is multiplied by
-    steps: list[tuple[np.ndarray, np.ndarray]] = []
-    end = ids.get(END.encode())
-
-    def after(state: int, word: int) -> float:
-        """The probability of a word in a state, by failure arcs if need be."""
-        weight = 1.0
-        while state >= 0:
-            code = state << _BITS | word
-            if code in chance:
-                return weight * chance[code]
-            weight *= left.get(state, 1.0)
-            state = shorter[state]
-        return weight * alone[word]
-
-    number = len(frequent)
-    for _ in range(order - 1):
-        known = sc.broadcast((ids, steps))
-        found = _count_ngrams(texts, known, least)
-        known.destroy()
-        if not found:
-            break
-        kept: dict[int, float] = {}
-        covered: dict[int, float] = {}
-        states = []
-        for code, n in found:
-            state, word = code >> _BITS, code & ((1 << _BITS) - 1)
-            kept[state] = kept.get(state, 0.0) + (n - DISCOUNT) / times[state]
-            covered[state] = covered.get(state, 0.0) + after(shorter[state], word)
-            number += 1
-            states.append(number)
-        for code, (state, n) in zip((c for c, _ in found), zip(states, (n for _, n in found), strict=True), strict=True):
-            before, word = code >> _BITS, code & ((1 << _BITS) - 1)
-            chance[code] = (n - DISCOUNT) / times[before]
-            target[code] = state
-            times[state] = n
-            back = shorter[before] << _BITS | word if shorter[before] >= 0 else None
-            shorter[state] = target.get(back, word) if back is not None else word
-        for state in kept:
-            left[state] = max(1e-9, 1 - kept[state]) / max(1e-9, 1 - covered[state])
-        steps.append((np.array([c for c, _ in found], np.int64), np.array(states, np.int64)))
-
-    def live(state: int) -> int:
-        """The longest context of a state that has arcs of its own."""
-        while state >= 0 and state not in left:
-            state = shorter[state]
-        return state
-
-    arcs = {c: (math.log10(p), -1 if c & ((1 << _BITS) - 1) == end else live(target[c])) for c, p in chance.items()}
-    fail = {s: (math.log10(w), live(shorter[s])) for s, w in left.items()}
-    return Automaton(ids, [0.0, *map(math.log10, alone[1:])], arcs, fail)
-
-
-def score_texts(docs: DataFrame, training: DataFrame, **how) -> DataFrame:
+# Text bytes of a pack; a longer text is a pack of its own.
+PACK_BYTES = 6 << 20
+# Words of the corpus per bucket, and the number of buckets of a small corpus.
+BUCKET_WORDS = 4_000_000
+LEAST_BUCKETS = 64
+
+# Lets Spark delete what an exchange shuffled as soon as its sums are stored.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The last two bits of an n-gram's key are its number of words. No word has
+# the keys of the state before a text and of a text's end.
+_LENGTH = np.uint64(3)
+_START, _END = np.uint64(1), np.uint64(5)
+_STEP = np.uint64(0xBF58476D1CE4E5B9)
+
+_PACK = "doc_ids array<long>, learn binary, words binary, data binary, tokens long, trained long"
+_SENT = "bucket int, pack long, keys binary, data binary"
+_SUMS = "pack long, bucket int, data binary, known long"
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+
+
+def _press(values: np.ndarray) -> bytes:
+    return values.nbytes.to_bytes(8, "little") + pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpress(data: bytes, kind: type) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    return np.frombuffer(pa.decompress(data[8:], size, codec="zstd", asbytes=True), kind)
+
+
+def _rows(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+    names, types = zip(*(field.split() for field in schema.split(", ")), strict=True)
+    columns = zip(*rows, strict=True) if rows else [()] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, t in zip(columns, types, strict=True)], list(names))
+
+
+def _grouped(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
+    """The rows of each value of ``key``, by which they arrive in order."""
+    held: list[dict] = []
+    for batch in batches:
+        for k in range(batch.num_rows):
+            row = {name: batch[name][k].as_py() for name in batch.schema.names}
+            if held and held[0][key] != row[key]:
+                yield held
+                held = []
+            held.append(row)
+    if held:
+        yield held
+
+
+def _read_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packs of whole texts. Each text is its words between a start and an end."""
+    for whole in batches:
+        if not whole.num_rows:
+            continue
+        size = np.cumsum(pc.fill_null(pc.binary_length(whole["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = (np.flatnonzero(np.diff(size // PACK_BYTES)) + 1).tolist()
+        for a, b in zip([0, *cuts], [*cuts, whole.num_rows], strict=True):
+            batch = whole.slice(a, b - a)
+            hashes, bounds = hashed_words(batch["text"])
+            sizes = np.diff(bounds) + 2
+            ends = np.cumsum(sizes)
+            line = np.zeros(ends[-1], np.uint64)
+            line[ends - sizes], line[ends - 1] = _START, _END
+            line[line == 0] = hashes & ~_LENGTH | np.uint64(1)
+            words, places = np.unique(line, return_inverse=True)
+            learn = batch["learn"].to_numpy(zero_copy_only=False).astype(bool)
+            tokens = int(sizes.sum()) - len(sizes)
+            trained = int((sizes - 1)[learn].sum())
+            row = (batch["doc_id"].to_pylist(), _press(learn), _press(words), _press(places.astype(np.int32)), tokens, trained)
+            yield _rows([row], _PACK)
+
+
+class Pack(NamedTuple):
+    """The texts of a pack, one after the other. ``keys`` are its distinct
+    words and pairs in order, then those of three words. ``at`` has the place
+    among them of the n-gram of each length that ends at each position, or of a
+    key 0 where there is none."""
+
+    starts: np.ndarray
+    learn: np.ndarray
+    keys: np.ndarray
+    at: np.ndarray
+
+
+def _open(row: dict) -> Pack:
+    line = _unpress(row["words"], np.uint64)[_unpress(row["data"], np.int32)]
+    start = line == _START
+    pairs = np.append(np.uint64(0), _joined(line[:-1], line[1:], 2))
+    pairs[start] = 0
+    keys, at = np.unique(np.stack([line, pairs]), return_inverse=True)
+    starts = np.flatnonzero(start)
+    learn = np.repeat(_unpress(row["learn"], bool), np.diff(np.append(starts, len(line))))
+    return Pack(starts, learn, keys, at.reshape(2, -1))
+
+
+def _joined(before: np.ndarray, word: np.ndarray, length: int) -> np.ndarray:
+    return mix(before * _STEP + word) & ~_LENGTH | np.uint64(length)
+
+
+def _with_threes(pack: Pack, counts: np.ndarray) -> Pack:
+    """The pack with its n-grams of three words whose pairs are both known."""
+    word, pair = pack.at
+    known = counts[pair] >= LEAST
+    here = np.flatnonzero(known[1:] & known[:-1]) + 1
+    threes = np.zeros(len(word), np.uint64)
+    threes[here] = _joined(pack.keys[pair[here - 1]], pack.keys[word[here]], 3)
+    keys, at = np.unique(threes, return_inverse=True)
+    return pack._replace(keys=np.append(pack.keys, keys), at=np.stack([word, pair, at + len(pack.keys)]))
+
+
+def _send(pack: int, keys: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Rows for the buckets, which split the range of keys evenly."""
+    edges = np.arange(1, buckets, dtype=np.uint64) * np.uint64(2**64 // buckets)
+    cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+    return _rows(
+        [
+            (k, pack, _press(np.diff(keys[a:b], prepend=np.uint64(0))), _press(values[:, a:b]))
+            for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))
+            if a < b
+        ],
+        _SENT,
+    )
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each pack, the sums over all packs of what it sent to a bucket.
+    ``known`` counts a bucket's words with a sum, in one row of it."""
+    for rows in _grouped(batches, "bucket"):
+        keys = [np.cumsum(_unpress(r["keys"], np.uint64), dtype=np.uint64) for r in rows]
+        values = [_unpress(r["data"], np.float64).reshape(-1, len(k)) for r, k in zip(rows, keys, strict=True)]
+        every, at = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.stack([np.bincount(at, v, len(every)) for v in np.concatenate(values, axis=1)])
+        known = int(((every & _LENGTH == 1) & (every != _START) & (sums[0] > 0)).sum())
+        end = 0
+        for row, own in zip(rows, keys, strict=True):
+            start, end = end, end + len(own)
+            yield _rows([(row["pack"], row["bucket"], _press(sums[:, at[start:end]]), known)], _SUMS)
+            known = 0
+
+
+class Arcs(NamedTuple):
+    """By position: the chance of the word alone, after one and after two
+    words, 0 where there is no such arc, and how often the n-grams occur."""
+
+    chance: np.ndarray
+    times: np.ndarray
+
+
+def _arcs(pack: Pack, counts: np.ndarray, floor: float) -> Arcs:
+    times = counts[pack.at]
+    chance = np.zeros(times.shape)
+    chance[0] = (times[0] + ADDED) / floor
+    for k in (1, 2):
+        known = times[k, 1:] >= LEAST
+        chance[k, 1:][known] = (times[k, 1:][known] - DISCOUNT) / times[k - 1, :-1][known]
+    return Arcs(chance, times)
+
+
+def _contexts(pack: Pack, counts: np.ndarray) -> np.ndarray:
+    """Which n-grams of a pack can be states with arcs of their own."""
+    return (counts >= LEAST) & (pack.keys & _LENGTH < 3) & (pack.keys != _END)
+
+
+def _sums(rows: list[dict], turn: int, width: int = 1) -> np.ndarray:
+    """What the buckets sent back in an exchange."""
+    found = [_unpress(r["data"], np.float64).reshape(width, -1) for r in rows if r["turn"] == turn]
+    return np.concatenate(found, axis=1) if found else np.zeros((width, 0))
+
+
+def _counts(rows: list[dict], turn: int) -> np.ndarray:
+    counts = _sums(rows, turn)[0]
+    counts[0] = 0  # the place of missing n-grams
+    return counts
+
+
+def _counted(row: dict, rest: list[dict]) -> tuple[Pack, np.ndarray]:
+    """A pack with all its n-grams, and how often they occur in training."""
+    counts = _counts(rest, 0)
+    return _with_threes(_open(row), counts), np.append(counts, _counts(rest, 1))
+
+
+def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every
-    row of ``docs`` (doc_id, text), with a model of ``training`` (text).
+    row of ``docs`` (doc_id, text), with a model of the rows for which
+    ``training`` is true.
 
     Tokens are the words and one end per text; a null text has only the end.
     n_known counts those that occur in training, train_tokens all training
@@ -201,27 +228,87 @@ def score_texts(docs: DataFrame, training: DataFrame, **how) -> DataFrame:
     count raised by a tenth, with one more for unknown words; score is the
     log10 probability of the text under the n-gram model. Without training
     texts both scores are those of unknown words only."""
-    run = scratch_path(docs.sparkSession, "likelihood")
-    texts = training.select("text")
-    counts = materialize(count_units(texts, _sentence), f"{run}/counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("unit")).first()
-    model = learn(texts, counts, total, distinct, **how)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def read(text: str) -> tuple[tuple, dict]:
-        automaton, tokens = shared.value, _sentence(text)
-        score, rare = automaton.read(tokens)
-        ids, alone = automaton.ids, automaton.alone
-        base = sum([alone[ids[t]] for t in tokens if t in ids])
-        return (len(tokens), len(tokens) - sum(rare.values()), base, score), rare
+    spark = docs.sparkSession
+    run = scratch_path(spark, "likelihood")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("learn"))
+    packs = texts.mapInArrow(_read_packs, _PACK).withColumn("pack", F.monotonically_increasing_id())
+    packs = materialize(packs, f"{run}/packs")
+    tokens, total, n = packs.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "trained")), F.count("pack")).first()
+    buckets = max(LEAST_BUCKETS, tokens // BUCKET_WORDS)
+    least_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def exchange(sent: DataFrame, name: str) -> DataFrame:
+        dealt = sent.repartition(max(least_parts, buckets), "bucket").sortWithinPartitions("bucket")
+        before = spark.conf.get(_FREE_SHUFFLES, "false")
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            return materialize(dealt.mapInArrow(_add_up, _SUMS), f"{run}/{name}")
+        finally:
+            spark.conf.set(_FREE_SHUFFLES, before)
+
+    def with_sums(*sums: DataFrame) -> DataFrame:
+        """Each pack, followed by its sums in the order of its keys."""
+        rows = packs.select("pack", F.lit(-1).alias("turn"), F.lit(-1).alias("bucket"), "data", "doc_ids", "learn", "words")
+        for turn, more in enumerate(sums):
+            rows = rows.unionByName(more.select("pack", F.lit(turn).alias("turn"), "bucket", "data"), allowMissingColumns=True)
+        return rows.repartition(max(least_parts, n // 4), "pack").sortWithinPartitions("pack", "turn", "bucket")
+
+    def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (row,) in _grouped(batches, "pack"):
+            pack = _open(row)
+            times = sum(np.bincount(at[pack.learn], minlength=len(pack.keys)) for at in pack.at)
+            yield _send(row["pack"], pack.keys, times[None].astype(np.float64), buckets)
 
+    def send_threes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, *rest in _grouped(batches, "pack"):
+            pack = _open(row)
+            first = len(pack.keys)
+            pack = _with_threes(pack, _counts(rest, 0))
+            times = np.bincount(pack.at[2][pack.learn] - first, minlength=len(pack.keys) - first)
+            yield _send(row["pack"], pack.keys[first:], times[None].astype(np.float64), buckets)
+
+    counted = exchange(packs.mapInArrow(send_counts, _SENT), "counts")
+    distinct = counted.agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
     floor = total + ADDED * (distinct + 1)
-    own = F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + ADDED) / floor)
-    totals = {
-        "n_tokens": F.sum("tokens"),
-        "n_known": F.sum(F.col("known") + F.when(F.col("n") > 0, F.col("times")).otherwise(0)),
-        "base_score": F.sum(F.col("base") + own),
-        "score": F.sum(F.col("ngrams") + own),
-    }
-    rows = read_documents(docs, read, "tokens long, known long, base double, ngrams double")
-    return look_up(rows, counts, totals).withColumn("train_tokens", F.lit(total).cast("long"))
+
+    threes = exchange(with_sums(counted).mapInArrow(send_threes, _SENT), "threes")
+
+    def send_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What the arcs out of a state take of its own chances and of those
+        of the next shorter one. Each occurrence of an n-gram brings its part."""
+        for row, *rest in _grouped(batches, "pack"):
+            pack, counts = _counted(row, rest)
+            chance, times = _arcs(pack, counts, floor)
+            taken = np.zeros((2, len(counts)))
+            for k in (1, 2):
+                here = np.flatnonzero((chance[k] > 0) & pack.learn)
+                state = pack.at[k - 1, here - 1]
+                for j in (0, 1):
+                    taken[j] += np.bincount(state, chance[k - j, here] / times[k, here], len(counts))
+            some = _contexts(pack, counts)
+            yield _send(row["pack"], pack.keys[some], taken[:, some], buckets)
+
+    shared = exchange(with_sums(counted, threes).mapInArrow(send_shares, _SENT), "shares")
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, *rest in _grouped(batches, "pack"):
+            pack, counts = _counted(row, rest)
+            chance, times = _arcs(pack, counts, floor)
+            own, lower = np.maximum(1e-9, 1 - _sums(rest, 2, 2))
+            fail = np.zeros(len(counts))
+            fail[_contexts(pack, counts)] = np.log10(own / lower)
+            alone = np.log10(chance[0])
+            alone[pack.starts] = 0
+            whole = alone
+            for k in (1, 2):
+                back = np.append(0, fail[pack.at[k - 1, :-1]])
+                back[pack.starts] = 0
+                whole = np.where(chance[k] > 0, np.log10(np.where(chance[k] > 0, chance[k], 1)), back + whole)
+            known = times[0] > 0
+            known[pack.starts] = False
+            sizes = np.diff(np.append(pack.starts, len(known))) - 1
+            sums = (np.add.reduceat(x, pack.starts).tolist() for x in (known.astype(np.int64), alone, whole))
+            yield _rows(list(zip(row["doc_ids"], sizes.tolist(), *sums, strict=True)), _SCORES)
+
+    scored = with_sums(counted, threes, shared).mapInArrow(score, _SCORES)
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -50,7 +50,7 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log-probability of every document under an n-gram model and under
     its words alone."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = likelihood.score_texts(docs, docs.where(~held_out(10, 0)))
+    scored = likelihood.score_texts(docs, ~held_out(10, 0))
     return scored.select(
         "doc_id", held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

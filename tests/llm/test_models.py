@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from functools import lru_cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,42 +102,67 @@ def test_toxicity_without_examples(spark):
     assert [r.predicted for r in toxicity.score_toxicity(docs, model).collect()] == [0]
 
 
-def chance(automaton, context, word):
-    """The probability of a frequent word after a list of words."""
-    before, _ = automaton.read(context)
-    after, _ = automaton.read([*context, word])
-    return 10 ** (after - before)
-
-
-def test_likelihoods(spark, texts, monkeypatch):
+class PlainModel:
+    """The n-gram model of token lists, by its definition."""
+
+    def __init__(self, texts):
+        lines = [["<s>", *t] for t in texts]
+        self.n = Counter(tuple(x[k - w : k]) for x in lines for w in (1, 2, 3) for k in range(w, len(x) + 1))
+        self.words = {g[0] for g in self.n if len(g) == 1} - {"<s>"}
+        self.floor = sum(map(len, texts)) + 0.1 * (len(self.words) + 1)
+        self.after = {}
+        for g, n in self.n.items():
+            if len(g) > 1 and n > 1:
+                self.after.setdefault(g[:-1], []).append(g[-1])
+
+    def chance(self, context, word):
+        if not context:
+            return (self.n[(word,)] + 0.1) / self.floor
+        if self.n[(*context, word)] > 1:
+            return (self.n[(*context, word)] - 0.5) / self.n[context]
+        return self.left(context) * self.chance(context[1:], word)
+
+    @lru_cache(maxsize=None)
+    def left(self, context):
+        arcs = self.after.get(context, [])
+        return (1 - sum(self.chance(context, w) for w in arcs)) / (1 - sum(self.chance(context[1:], w) for w in arcs))
+
+    def score(self, tokens):
+        line = ["<s>", *tokens]
+        return sum(math.log10(self.chance(tuple(line[max(0, k - 2) : k]), line[k])) for k in range(1, len(line)))
+
+
+@pytest.mark.parametrize("filler", [0, 600_000])
+def test_likelihoods(spark, monkeypatch, filler):
+    """N-grams seen twice count, however many other words there are."""
+    monkeypatch.setattr(likelihood, "PACK_BYTES", 500)
     rng = random.Random(6)
     line = "the quick fox jumps over the lazy dog".split()
     train = [(i, " ".join(rng.choices(["The", *line], k=6) + line[rng.randrange(4) :])) for i in range(80)] + [(80, None), (81, "")]
-    docs = [*train, (200, " ".join(line)), (201, "new words here the"), (None, "fox"), (202, None)]
-    schema = "doc_id long, text string"
-    found = likelihood.score_texts(spark.createDataFrame(docs, schema), spark.createDataFrame(train, schema)).collect()
-    tokens = {i: [*(t or "").lower().replace(" ", "_").split(), "</>"] for i, t in docs}
+    train += [(82, "twice seen words"), (83, "twice seen words"), (84, "x " * filler)]
+    docs = [*train, (200, " ".join(line)), (201, "new words\N{NO-BREAK SPACE}here the"), (None, "fox"), (202, None), (203, "twice seen words")]
+    found = likelihood.score_texts(spark.createDataFrame(docs, "doc_id long, text string").repartition(3), F.col("doc_id") < 100).collect()
+    tokens = {i: [*(t or "").lower().replace("\N{NO-BREAK SPACE}", "_").split(), "</>"] for i, t in docs}
     counts = Counter(w for i, _ in train for w in tokens[i])
     total, floor = sum(counts.values()), sum(counts.values()) + 0.1 * (len(counts) + 1)
+    model = PlainModel([tokens[i] for i, _ in train])
     assert len(found) == len(docs)
     for r in found:
         own = tokens[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), total)
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.1) / floor) for w in own))
+        assert r.score == pytest.approx(model.score(own))
     by_id = {r.doc_id: r for r in found}
     assert by_id[200].score > by_id[200].base_score
+    assert by_id[203].score > -4 - math.log10(total)
 
     # The words after any context, with one unknown word, share a chance of 1.
-    words = spark.createDataFrame(sorted(counts.items()), "unit string, n long")
-    words = words.replace("</>", likelihood.END, "unit")
-    model = likelihood.learn(spark.createDataFrame(train, schema), words, total, len(counts))
-    for context in ([], [b"the"], [b"the", b"quick"], [b"lazy", b"dog"], [b"new"]):
-        known = sum(chance(model, context, w) for w in model.ids)
-        before, after = model.read(context)[0], model.read([*context, b"unseen"])[0]
-        assert known + 10 ** (after - before) * 0.1 / floor == pytest.approx(1)
+    for context in ((), ("the",), ("the", "quick"), ("lazy", "dog"), ("new",), ("<s>",)):
+        assert sum(model.chance(context, w) for w in [*model.words, "unseen"]) == pytest.approx(1)
 
 
 def test_likelihoods_without_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
-    found = likelihood.score_texts(docs, docs.where("false")).first()
+    found = likelihood.score_texts(docs, F.lit(False)).first()
     assert (found.n_tokens, found.n_known, found.train_tokens) == (3, 0, 0)
+    assert likelihood.score_texts(docs.where("false"), F.lit(True)).collect() == []
