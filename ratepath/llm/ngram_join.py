@@ -34,6 +34,8 @@ from ratepath.session import join_small, scratch_path
 from ratepath.sources.store import materialize
 
 GROUPS = 128
+# Coordinates stop here.
+MOST_COUNTED = 65535
 LEAF_ROWS = 32
 # A cell with more documents than this is dealt out as pairs of blocks.
 BLOCK_ROWS = 2048
@@ -66,7 +68,7 @@ def _points(width: int, cells: int):
                         lows[k] = np.minimum.reduceat((sets ^ flips[k]) * turns[k], starts)
                     row = np.repeat(np.arange(len(full)), sizes[full])
                     slot = row * GROUPS + (sets % np.uint64(GROUPS)).astype(np.int64)
-                    points = np.bincount(slot, minlength=points.size).clip(max=65535).astype(np.uint16).reshape(points.shape)
+                    points = np.bincount(slot, minlength=points.size).clip(max=MOST_COUNTED).astype(np.uint16).reshape(points.shape)
                 cell = mix(lows[0::2] + mix(lows[1::2] + np.arange(cells, dtype=np.uint64)[:, None])).astype(np.int64).T
                 place = np.full(batch.num_rows, -1)
                 place[full] = np.arange(len(full))
@@ -87,9 +89,13 @@ def _points(width: int, cells: int):
 
 def _may_link(a: np.ndarray, b: np.ndarray, na: np.ndarray, nb: np.ndarray, percent: int) -> np.ndarray:
     """Whether overlaps bounded by the coordinate minima can reach the
-    similarity: overlap * (100 + percent) >= percent * (na + nb)."""
-    most = np.minimum(a, b).sum(axis=-1, dtype=np.int64)
-    return most * (100 + percent) >= percent * (na + nb)
+    similarity: overlap * (100 + percent) >= percent * (na + nb). A minimum
+    of MOST_COUNTED may stand for more and rules nothing out."""
+    least = np.minimum(a, b)
+    near = least.sum(axis=-1, dtype=np.int64) * (100 + percent) >= percent * (na + nb)
+    if a.max(initial=0) == MOST_COUNTED:
+        near |= (least == MOST_COUNTED).any(axis=-1)
+    return near
 
 
 def _cell_pairs(points: np.ndarray, n: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

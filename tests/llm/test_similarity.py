@@ -79,6 +79,14 @@ def test_similar_documents_on_odd_tables(spark):
     assert sorted({r.doc_id for r in kept}, key=str) == [7, None]
 
 
+def test_full_counts_rule_nothing_out():
+    """Two equal points of 200,000 shingles in each group."""
+    full = np.full((1, ngram_join.GROUPS), ngram_join.MOST_COUNTED, np.uint16)
+    n = np.array([200_000 * ngram_join.GROUPS])
+    assert ngram_join._may_link(full, full, n, n, 75).all()
+    assert not ngram_join._may_link(full, full // 2, n, n, 75).any()
+
+
 def test_large_cells_are_dealt_out_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 4)
     monkeypatch.setattr(ngram_join, "STAR_ROUNDS", 1)
