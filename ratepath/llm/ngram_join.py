@@ -310,11 +310,14 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, cells:
 
 
 def one_of_each_group(docs: DataFrame, **how) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, the one
-    with the smallest doc_id. Documents without text or doc_id stay."""
-    groups = similar_documents(docs, **how)
-    extra = materialize(
-        groups.where("doc_id <> component_id").select("doc_id").distinct(),
-        scratch_path(docs.sparkSession, "extra-copies"),
-    )
-    return join_small(docs, extra, "doc_id", "left_anti")
+    """``docs`` with one row of each group of near-duplicates, one with the
+    smallest doc_id; rows without doc_id come last. Documents without text
+    stay."""
+    run = scratch_path(docs.sparkSession, "one-copy")
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), f"{run}/rows")
+    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), **how)
+    groups = materialize(groups.select(F.col("doc_id").alias("_row"), "component_id"), f"{run}/groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    extra = materialize(groups.select("_row").join(first.select("_row"), "_row", "left_anti"), f"{run}/extra")
+    return join_small(rows, extra, "_row", "left_anti").select(*docs.columns)

@@ -76,7 +76,7 @@ def test_similar_documents_on_odd_tables(spark):
     found = ngram_join.similar_documents(spark.createDataFrame(rows, TEXTS)).collect()
     assert sorted(map(tuple, found), key=str) == [(7, 2, 7), (7, 2, 7), (9, 2, 7), (None, 2, None)]
     kept = ngram_join.one_of_each_group(spark.createDataFrame(rows, TEXTS)).collect()
-    assert sorted({r.doc_id for r in kept}, key=str) == [7, None]
+    assert [r.doc_id for r in kept] == [7]
 
 
 def test_full_counts_rule_nothing_out():
