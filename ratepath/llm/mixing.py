@@ -141,14 +141,11 @@ def mix_sources(
 
 def mixed_documents(docs: DataFrame, **how) -> DataFrame:
     """The mix itself: a row of ``docs`` (doc_id, text, source) for every time
-    a document is taken, with ``copy`` counting from 0. The last copy of a
-    document may hold only its first words, where a block ends."""
+    a document is taken, with ``copy`` counting from 0. Texts stay whole: the
+    document in which a source's blocks end is taken once more if at least half
+    of its words belong to them."""
     sized = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct(*docs.columns).alias("_doc"))
-    mixed = mix_sources(sized, **how).where("taken > 0")
-    copies = mixed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)))
-    words = F.least("size", F.col("taken") - F.col("copy") * F.col("size"))
-    each = F.regexp_extract_all("_doc.text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
-    start = F.rtrim(F.array_join(F.slice(each, F.lit(1), words.cast("int")), ""))
-    text = F.when(words < F.col("size"), start).otherwise(F.col("_doc.text"))
-    kept = [text.alias(c) if c == "text" else F.col("_doc")[c].alias(c) for c in docs.columns if c != "copy"]
-    return copies.select(*kept, "copy")
+    times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    mixed = mix_sources(sized, **how).where("taken > 0").withColumn("_times", times).where("_times > 0")
+    copies = mixed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
+    return copies.select(*(F.col("_doc")[c].alias(c) for c in docs.columns if c != "copy"), "copy")

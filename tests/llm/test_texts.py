@@ -143,8 +143,13 @@ def test_mix_comes_near_its_targets(spark):
         own = [r for r in found if r.source == source]
         assert sum(r.taken for r in own) == pytest.approx(own[0].target, rel=0.01)
     assert sorted(map(str, found)) == sorted(map(str, mixing.mix_sources(docs).drop("text").collect()))
-    copies = mixing.mixed_documents(docs).groupBy("source").agg(F.sum(mixing.word_count("text")).alias("n")).collect()
-    assert {r.source: r.n for r in copies} == {s: sum(r.taken for r in found if r.source == s) for s in ("a", "b", "c", None)}
+    copies = mixing.mixed_documents(docs)
+    assert copies.where(mixing.word_count("text") != F.col("size")).count() == 0  # whole texts only
+    near = [(r.source, r.size * int(r.taken / r.size + 0.5)) for r in found if r.size]
+    sums = copies.groupBy("source").agg(F.sum("size").alias("n")).collect()
+    assert {r.source: r.n for r in sums} == {s: sum(n for x, n in near if x == s) for s in ("a", "b", "c", None)}
+    for r in sums:
+        assert r.n == pytest.approx(next(x.target for x in found if x.source == r.source), rel=0.02)
     assert mixing.mix_sources(docs.where("false")).collect() == []
 
 
