@@ -20,6 +20,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 UNKNOWN = "und"
 PROFILE_LENGTH = 300
+# How far texts may score under the lowest labelled one.
+MARGIN = 0.9
 _PIECE = 1 << 20
 
 
@@ -138,10 +140,25 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], length: int = PROF
     ).drop("_language")
 
 
-def in_known_language(docs: DataFrame, profiles: dict[str, list[int]], least: float = 0.05) -> DataFrame:
+def lowest_score(labelled: DataFrame, profiles: dict[str, list[int]]) -> float:
+    """Just under the lowest score of ``labelled`` (text, lang) in its own
+    language. Short beginnings of the texts count too, but for the lowest in a
+    thousand (names, numbers), so that a corpus of long texts does not set a
+    limit that short ones miss."""
+    text = F.col("text")
+    pieces = labelled.where("lang is not null and text is not null").select(
+        "lang", F.posexplode(F.array(text, *(F.substring(text, 1, n) for n in (16, 64, 256)))).alias("piece", "text")
+    )
+    found = identify(pieces, profiles).where((F.col("lang_pred") == F.col("lang")) & (F.col("lang_pred") != UNKNOWN))
+    short = F.percentile_approx(F.when(F.col("piece") > 0, F.col("score")), 0.001)
+    least = found.agg(F.least(F.min(F.when(F.col("piece") == 0, F.col("score"))), short)).first()[0]
+    return MARGIN * (least or 0.0)
+
+
+def in_known_language(docs: DataFrame, profiles: dict[str, list[int]], least: float) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the learned languages:
-    those without letters, or that score under ``least`` because hardly any
-    of their n-grams occur in a profile, are left out."""
+    those without letters, or that score under ``least``, the
+    :func:`lowest_score` of texts in these languages, are left out."""
     return identify(docs.withColumn("_doc", F.struct(*docs.columns)), profiles).where(
         (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)
     ).select("_doc.*")

@@ -31,18 +31,34 @@ ODD = [(1000, None, None), (1001, "", "aa"), (1002, "123 !?\n", None), (None, "t
 
 def test_languages_of_held_out_texts(spark, texts):
     schema = "doc_id long, text string, lang string"
-    profiles = language.learn_profiles(spark.createDataFrame(texts[:200] + ODD, schema))
+    labelled = spark.createDataFrame(texts[:200] + ODD, schema)
+    profiles = language.learn_profiles(labelled)
     docs = spark.createDataFrame(texts[200:] + ODD, schema).withColumn("score", F.lit("clash"))
     found = language.identify(docs, profiles).collect()
     assert sum(r.lang == r.lang_pred for r in found if r.doc_id and r.doc_id < 1000) >= 98
     odd = {r.doc_id: (r.lang_pred, r.score) for r in found if r.doc_id is None or r.doc_id >= 1000}
     assert odd[1000] == odd[1001] == odd[1002] == ("und", 0.0)
     assert odd[None][0] == "aa" and odd[1004][1] == 0.0
-    kept = language.in_known_language(docs, profiles)
+    kept = language.in_known_language(docs, profiles, language.lowest_score(labelled, profiles))
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, *_ in texts[200:]} | {None}
 
 
+def test_texts_in_other_languages_are_left_out(spark, data_dir):
+    labelled = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    profiles = language.learn_profiles(labelled)
+    other = [
+        "Wczoraj wieczorem poszliśmy do kina, a potem wróciliśmy do domu pieszo przez park.",
+        "Huomenna menemme kaupunkiin ostamaan ruokaa ja uusia kenkiä lapsille.",
+        "Yarın sabah erkenden kalkıp denize gideceğiz ve akşam eve döneceğiz.",
+        "qzx vkj wpt xxq",
+    ]
+    short = ["Hello.", "Yes", "Thank you", "Guten Morgen", "The weather is nice today."]
+    docs = spark.createDataFrame([(t,) for t in other + short], "text string")
+    kept = language.in_known_language(docs, profiles, language.lowest_score(labelled, profiles))
+    assert {r.text for r in kept.collect()} == set(short)
+
+
 def test_languages_without_examples(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert language.learn_profiles(none) == {}
