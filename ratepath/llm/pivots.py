@@ -10,6 +10,7 @@ vectors are indexed once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -124,30 +125,10 @@ def _link_lists(cosine: float):
     return run
 
 
-def similar_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
-    """(vec_id, n_links, component_id, kept) for every row of ``embeddings``
-    (vec_id, embedding).
-
-    n_links counts the other vectors with a cosine of at least ``cosine``,
-    component_id is the smallest vec_id reachable by links, and kept marks the
-    vector that stands for its component. Vectors that are null, zero, hold a
-    null or non-finite component or differ in length from most others link
-    with nothing. Rows without vec_id are not compared and have a null
-    component. Rows that repeat a vec_id count as copies of their own."""
-    spark = embeddings.sparkSession
-    run = scratch_path(spark, "pivots")
-    ids = embeddings.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
-    odd = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    usable = ids.where(F.col("id").isNotNull() & ~odd & F.exists("vector", lambda x: x != 0))
-    lengths = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if lengths is None:
-        return ids.select(
-            F.col("id").alias("vec_id"),
-            F.lit(0).cast("long").alias("n_links"),
-            F.col("id").alias("component_id"),
-            F.col("id").isNotNull().alias("kept"),
-        )
-    usable = usable.where(F.size("vector") == lengths["n"])
+def _link(usable: DataFrame, cosine: float, run: str) -> DataFrame:
+    """(vector, n_links, component_id) for the distinct vectors of ``usable``
+    (id, vector), which all have one length."""
+    spark = usable.sparkSession
     alike = materialize(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("id").alias("copies")), f"{run}/alike")
     pivots = spark.sparkContext.broadcast(choose_pivots(alike, alike.count()))
 
@@ -180,7 +161,7 @@ def similar_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
 
     group = components(found.select(F.col("id").alias("a"), F.col("reach").alias("b")))
     counted = found.groupBy("id").agg(F.sum("links").alias("links"))
-    firsts = (
+    return (
         alike.join(counted, "id", "left")
         .join(group, "id", "left")
         .select(
@@ -189,6 +170,34 @@ def similar_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
             F.coalesce("component", "id").alias("component_id"),
         )
     )
+
+
+def similar_vectors(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
+    """(vec_id, n_links, component_id, kept) for every row of ``embeddings``
+    (vec_id, embedding).
+
+    n_links counts the other vectors with a cosine of at least ``cosine``,
+    component_id is the smallest vec_id reachable by links, and kept marks the
+    vector that stands for its component. Vectors are compared with those of
+    their own length. Those that are null, zero or hold a null or non-finite
+    component link with nothing. Rows without vec_id are not compared and have a null
+    component. Rows that repeat a vec_id count as copies of their own."""
+    spark = embeddings.sparkSession
+    run = scratch_path(spark, "pivots")
+    ids = embeddings.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+    odd = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    usable = ids.where(F.col("id").isNotNull() & ~odd & F.exists("vector", lambda x: x != 0))
+    lengths = sorted(r["n"] for r in usable.select(F.size("vector").alias("n")).distinct().collect())
+    if not lengths:
+        return ids.select(
+            F.col("id").alias("vec_id"),
+            F.lit(0).cast("long").alias("n_links"),
+            F.col("id").alias("component_id"),
+            F.col("id").isNotNull().alias("kept"),
+        )
+    firsts = reduce(
+        DataFrame.union, (_link(usable.where(F.size("vector") == n), cosine, f"{run}/{n}") for n in lengths)
+    )
     return (
         ids.join(firsts, "vector", "left")
         .withColumn("component_id", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")))

@@ -125,6 +125,12 @@ def test_similar_vectors_equal_brute_force(spark, monkeypatch, block_rows):
     assert tuple(by_id[None]) == (None, 0, None, False)
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    rows = [(1, [1.0, 2.0, 3.0]), (2, [1.0, 2.0, 3.0]), (3, [3.0, -1.0, 0.0]), (4, [1.0, 2.0]), (5, [2.0, 4.0]), (6, [1.0, 2.0])]
+    found = pivots.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (2, 4), 5: (2, 4), 6: (2, 4)}
+
+
 def test_similar_vectors_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert pivots.similar_vectors(empty).collect() == []
