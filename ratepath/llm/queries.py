@@ -15,6 +15,7 @@ from ratepath.llm import (
     language,
     likelihood,
     mixing,
+    nearest,
     ngram_join,
     pivots,
     quality,
@@ -109,3 +110,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their
     five-word shingles."""
     return ngram_join.similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all."""
+    return nearest.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
