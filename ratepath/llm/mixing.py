@@ -5,18 +5,21 @@ are dealt into shards by a seeded hash. In every shard, equal blocks of words
 are allocated to the sources by highest quotients (Sainte-Lague: a source's
 wish divided by 1, 3, 5, ...), which gives each source a whole number of
 blocks. The blocks are then cut from the source's documents in a seeded order,
-starting over when all of them are used.
+starting over when all of them are used. A small source keeps to few shards,
+where its documents make up many blocks, and what a shard rounds off a source's
+wish is part of its wish in the next one.
 """
 
 from __future__ import annotations
 
 import heapq
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratepath.session import scratch_path
+from ratepath.session import join_small, scratch_path
 from ratepath.sources.store import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -24,6 +27,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
 BLOCK_WORDS = 16
 SHARD_WORDS = 250_000
+# Words of a source in one shard, at least, if it has as many.
+SOURCE_WORDS = 16_384
 
 
 def word_count(text: Column | str) -> Column:
@@ -109,19 +114,29 @@ def mix_sources(
     targets = materialize(source_targets(sizes, weights, repeats), f"{run}/targets")
     words = targets.agg(F.sum("source_size")).first()[0] or 0
     shards = 1 + words // SHARD_WORDS
-    placed = docs.withColumn("_shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(shards)))
+    spread = targets.select(
+        F.col("source").alias("_of"),
+        F.least(F.lit(shards), F.floor(F.col("source_size") / SOURCE_WORDS) + 1).alias("_own"),
+    )
+    place = F.xxhash64(F.coalesce("source", F.lit("")), F.lit(seed)) % shards + F.pmod(F.xxhash64("doc_id", F.lit(seed)), "_own")
+    placed = join_small(docs, spread, F.col("source").eqNullSafe(F.col("_of")))
+    placed = placed.withColumn("_shard", F.pmod(place, F.lit(shards))).drop("_of", "_own")
 
     def allot(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values(["source"], na_position="last")
         most = (shard["here"] * repeats // block_words).tolist()
-        seats = round(shard["wish"].sum() / block_words)
-        shard["quota"] = sainte_lague(shard["wish"].tolist(), seats, most)
+        # Blocks due up to this shard, less those that earlier ones rounded to.
+        votes = (shard["before"] + shard["wish"]) / block_words - np.floor(shard["before"] / block_words + 0.5)
+        votes = votes.clip(lower=0)
+        shard["quota"] = sainte_lague(votes.tolist(), round(votes.sum()), most)
         return shard[["_shard", "source", "source_size", "target", "here", "quota"]]
 
     here = placed.groupBy("_shard", "source").agg(F.sum("size").alias("here"))
     wish = here.join(targets.withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of"))).withColumn(
         "wish", F.when(F.col("source_size") > 0, F.col("here") * F.col("target") / F.col("source_size")).otherwise(0.0)
     )
+    earlier = Window.partitionBy("source").orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
+    wish = wish.withColumn("before", F.coalesce(F.sum("wish").over(earlier), F.lit(0.0)))
     kind = f"_shard long, source {dict(docs.dtypes)['source']}, source_size long, target double, here long, quota long"
     quotas = materialize(wish.drop("_of").groupBy("_shard").applyInPandas(allot, kind), f"{run}/quotas")
 
