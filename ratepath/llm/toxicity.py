@@ -5,6 +5,10 @@ the noisy-or of the sentences' chances. A sentence's chance is a logistic
 function of its words, and a word stands for itself and for its first letters,
 so inflected forms count. Weights are fitted to document labels only; the
 sentences that cause a high score can then be named.
+
+A sentence without weighted words says nothing, and one that holds the same
+weighted words as an earlier one says nothing new. Neither adds to the chance,
+so a text is not toxic for being long.
 """
 
 from __future__ import annotations
@@ -40,8 +44,8 @@ class ToxicityModel(NamedTuple):
     weights: dict[str, float]
     bias: float
 
-    def word_score(self, word: str) -> float:
-        return sum(self.weights.get(f, 0.0) for f in features(word))
+    def weighted(self, word: str) -> list[str]:
+        return [f for f in features(word) if f in self.weights]
 
 
 def _chance(logits: np.ndarray) -> np.ndarray:
@@ -49,25 +53,24 @@ def _chance(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_bags(
-    doc: np.ndarray, sentence: np.ndarray, feature: np.ndarray, plain: np.ndarray, toxic: np.ndarray, width: int, steps: int = 400
+    doc: np.ndarray, sentence: np.ndarray, feature: np.ndarray, toxic: np.ndarray, width: int, steps: int = 400
 ) -> tuple[np.ndarray, float]:
     """Fit sentence weights to document labels by gradient steps (Adam) on the
     likelihood of the noisy-or.
 
-    ``sentence`` and ``feature`` list which features each sentence has, ``doc``
-    gives each sentence's document, and ``plain`` counts a document's sentences
-    without any feature, which share one chance."""
+    ``sentence`` and ``feature`` list which features each sentence has, and
+    ``doc`` gives each sentence's document."""
     w, first, second = (np.zeros(width + 1) for _ in range(3))
     w[-1] = -6.0
     for step in range(1, steps + 1):
         logits = w[-1] + np.bincount(sentence, w[feature], len(doc))
-        p, p0 = _chance(logits), _chance(w[-1:])[0]
-        clean = np.bincount(doc, np.log1p(-p), len(toxic)) + plain * np.log1p(-p0)
+        p = _chance(logits)
+        clean = np.bincount(doc, np.log1p(-p), len(toxic))
         chance = np.clip(-np.expm1(clean), 1e-9, 1)
         # Slope of the loss by the log-chance of being clean.
         pull = np.where(toxic, np.exp(clean) / chance, -1.0) / len(toxic)
         by_sentence = -pull[doc] * p
-        slope = np.append(np.bincount(feature, by_sentence[sentence], width), by_sentence.sum() - (pull * plain).sum() * p0)
+        slope = np.append(np.bincount(feature, by_sentence[sentence], width), by_sentence.sum())
         slope[:-1] += 1e-5 * w[:-1]
         first = 0.9 * first + 0.1 * slope
         second = 0.999 * second + 0.001 * slope**2
@@ -115,22 +118,21 @@ def learn_toxicity(labelled: DataFrame, docs: DataFrame, rows: int = 20_000, voc
         for frame in frames:
             found = []
             for text in frame["text"]:
-                held = [
-                    sorted({place[f] for w in WORD.findall(s) for f in features(w) if f in place})
+                held = {
+                    tuple(sorted({place[f] for w in WORD.findall(s) for f in features(w) if f in place}))
                     for s in SENTENCE.findall((text or "").lower())
-                ]
-                found.append(([h for h in held if h], sum(not h for h in held)))
-            yield pd.DataFrame({"toxic": frame["toxic"], "held": [f[0] for f in found], "plain": [f[1] for f in found]})
+                }
+                found.append([list(h) for h in sorted(held) if h])
+            yield pd.DataFrame({"toxic": frame["toxic"], "held": found})
 
     if not names:
         return ToxicityModel({}, -10.0)
-    rows_ = sample.mapInPandas(bags, "toxic int, held array<array<int>>, plain int").collect()
+    rows_ = sample.mapInPandas(bags, "toxic int, held array<array<int>>").collect()
     sentences = [(d, s) for d, r in enumerate(rows_) for s in r["held"]]
     weights, bias = fit_bags(
         np.array([d for d, _ in sentences], int),
         np.repeat(np.arange(len(sentences)), [len(s) for _, s in sentences]),
         np.array([f for _, s in sentences for f in s], int),
-        np.array([r["plain"] for r in rows_], float),
         np.array([r["toxic"] == 1 for r in rows_]),
         len(names),
     )
@@ -146,39 +148,46 @@ _FOUND = StructType([StructField("score", DoubleType()), StructField("sentences"
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score``, the chance that the whole text is toxic,
     ``predicted``, 1 from 0.5 on, and ``offending``, the sentences that are
-    likelier toxic than not, as (start, end, score) in code points.
+    likelier toxic than not, as (start, end, score) in code points; where a
+    toxic text has none, the likeliest of its sentences.
 
     A null or empty text scores 0. Columns of ``docs`` with these names are
     replaced."""
 
     @F.pandas_udf(_FOUND)
     def judge(texts: pd.Series) -> pd.DataFrame:
-        known: dict[str, float] = {}
+        known: dict[str, list[str]] = {}
         found = []
         for text in texts:
-            # Sentences without a weighted word share one chance.
-            clean, offending, silent = 0.0, [], 0
+            clean, sentences, chances = 0.0, [], {}
             for s in SENTENCE.finditer(text or ""):
-                logit = model.bias
+                held = set()
                 for word in WORD.findall(s[0].lower()):
-                    value = known.get(word)
-                    if value is None:
+                    some = known.get(word)
+                    if some is None:
                         if len(known) >= REMEMBERED:
                             known.clear()
-                        value = known[word] = model.word_score(word)
-                    if value:
-                        logit += value
-                if logit == model.bias:
-                    silent += 1
+                        some = known[word] = model.weighted(word)
+                    if some:
+                        held.update(some)
+                if not held:
                     continue
-                chance = 1 / (1 + math.exp(-min(30.0, max(-30.0, logit))))
-                clean += math.log1p(-chance)
-                if chance >= 0.5:
-                    offending.append({"start": s.start(), "end": s.end(), "score": chance})
-            found.append((-math.expm1(clean + silent * plain), offending))
+                held = frozenset(held)
+                chance = chances.get(held)
+                if chance is None:
+                    logit = model.bias + math.fsum(model.weights[f] for f in held)
+                    chance = chances[held] = 1 / (1 + math.exp(-min(30.0, max(-30.0, logit))))
+                    clean += math.log1p(-chance)
+                    sentences.append((chance, s.start(), s.end()))
+                elif chance >= 0.5:
+                    sentences.append((chance, s.start(), s.end()))
+            score = -math.expm1(clean)
+            offending = [x for x in sentences if x[0] >= 0.5]
+            if score >= 0.5 and not offending:
+                offending = [max(sentences)]
+            found.append((score, [{"start": a, "end": b, "score": chance} for chance, a, b in offending]))
         return pd.DataFrame(found, columns=["score", "sentences"])
 
-    plain = -math.log1p(math.exp(model.bias))  # of a sentence without weighted words to be clean
     return (
         docs.withColumn("_judged", judge("text"))
         .withColumns({"score": F.col("_judged.score"), "offending": F.col("_judged.sentences")})
