@@ -20,8 +20,11 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 UNKNOWN = "und"
 PROFILE_LENGTH = 300
-# How far texts may score under the lowest labelled one.
-MARGIN = 0.9
+# A text of a learned language may score this share of what almost all labelled
+# ones do.
+MARGIN = 0.72
+# Labelled texts that score lower than the others are taken for mistakes.
+STRAY = 0.02
 _PIECE = 1 << 20
 
 
@@ -67,6 +70,18 @@ def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return _count(np.concatenate(codes), np.concatenate(counts))
 
 
+def _sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
+    """(lang, text) of about ``rows_per_language`` documents of each language,
+    chosen by a hash of doc_id."""
+    labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not sizes:
+        return labelled.select("lang", "text").where("false")
+    share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, rows_per_language / n))))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("profile")), F.lit(1 << 20)) / (1 << 20)
+    return labelled.where(draw < share[F.col("lang")]).select("lang", "text")
+
+
 def learn_profiles(labelled: DataFrame, rows_per_language: int = 2000, length: int = PROFILE_LENGTH) -> dict[str, list[int]]:
     """Profiles from ``labelled`` (doc_id, text, lang), best n-gram first.
 
@@ -74,13 +89,6 @@ def learn_profiles(labelled: DataFrame, rows_per_language: int = 2000, length: i
     a hash of doc_id; a language with fewer gives all of its own. Rows without
     lang or text are left out. The result is bounded by the number of
     languages times ``length``."""
-    labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not sizes:
-        return {}
-    share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, rows_per_language / n))))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("profile")), F.lit(1 << 20)) / (1 << 20)
-
     def grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for lang, texts in frame.groupby("lang")["text"]:
@@ -90,8 +98,7 @@ def learn_profiles(labelled: DataFrame, rows_per_language: int = 2000, length: i
                     yield pd.DataFrame({"lang": lang, "gram": codes, "n": counts})
 
     counts = (
-        labelled.where(draw < share[F.col("lang")])
-        .select("lang", "text")
+        _sample(labelled, rows_per_language)
         .mapInPandas(grams, "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
@@ -140,19 +147,18 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], length: int = PROF
     ).drop("_language")
 
 
-def lowest_score(labelled: DataFrame, profiles: dict[str, list[int]]) -> float:
-    """Just under the lowest score of ``labelled`` (text, lang) in its own
-    language. Short beginnings of the texts count too, but for the lowest in a
-    thousand (names, numbers), so that a corpus of long texts does not set a
-    limit that short ones miss."""
+def lowest_score(labelled: DataFrame, profiles: dict[str, list[int]], rows_per_language: int = 500) -> float:
+    """The least score of texts in the learned languages, from a sample of
+    ``labelled`` (doc_id, text, lang): a little under what nearly all of them
+    score in their own language. Their first 16, 64 and 256 characters count as
+    texts too, so that a corpus of long texts does not set a limit that short
+    ones miss. A few wrong labels do not lower it."""
     text = F.col("text")
-    pieces = labelled.where("lang is not null and text is not null").select(
-        "lang", F.posexplode(F.array(text, *(F.substring(text, 1, n) for n in (16, 64, 256)))).alias("piece", "text")
-    )
+    starts = F.array(text, *(F.substring(text, 1, n) for n in (16, 64, 256)))
+    pieces = _sample(labelled, rows_per_language).select("lang", F.posexplode(starts).alias("piece", "text"))
     found = identify(pieces, profiles).where((F.col("lang_pred") == F.col("lang")) & (F.col("lang_pred") != UNKNOWN))
-    short = F.percentile_approx(F.when(F.col("piece") > 0, F.col("score")), 0.001)
-    least = found.agg(F.least(F.min(F.when(F.col("piece") == 0, F.col("score"))), short)).first()[0]
-    return MARGIN * (least or 0.0)
+    limits = found.groupBy("lang", "piece").agg(F.percentile_approx("score", STRAY).alias("least"))
+    return MARGIN * (limits.agg(F.min("least")).first()[0] or 0.0)
 
 
 def in_known_language(docs: DataFrame, profiles: dict[str, list[int]], least: float) -> DataFrame:
