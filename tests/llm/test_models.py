@@ -182,3 +182,25 @@ def test_likelihoods_without_training_texts(spark):
     found = likelihood.score_texts(docs, F.lit(False)).first()
     assert (found.n_tokens, found.n_known, found.train_tokens) == (3, 0, 0)
     assert likelihood.score_texts(docs.where("false"), F.lit(True)).collect() == []
+
+
+def test_long_harmless_texts_are_not_toxic(spark):
+    """Made-up labels: every document with the word "vile" is toxic."""
+    rng = random.Random(8)
+    plain = [" ".join(rng.choices(["one", "two", "tree", "house", "river"], k=6)) + "." for _ in range(400)]
+    rows = [(i, " ".join(rng.choices(plain, k=5)) + (" You are vile and bad." if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(300)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    model = toxicity.learn_toxicity(spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int"), docs)
+    texts = [(1, "The river and the house. " * 100_000), (2, " ".join(plain) * 50), (3, plain[0] + " So vile and bad. " + plain[1])]
+    found = {r.doc_id: r for r in toxicity.score_toxicity(spark.createDataFrame(texts, "doc_id long, text string"), model).collect()}
+    assert [found[i].predicted for i in (1, 2, 3)] == [0, 0, 1]
+    assert all(bool(r.offending) == bool(r.predicted) for r in found.values())
+
+
+def test_one_wrong_label_lets_no_other_language_in(spark, texts):
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(["The river runs past the old house and the mill"] * 60)], "doc_id long, text string, lang string")
+    docs = docs.union(spark.createDataFrame([(100, "xkq zzv wqj pfx", "en")], docs.schema))
+    profiles = language.learn_profiles(docs)
+    least = language.lowest_score(docs, profiles)
+    other = spark.createDataFrame([(1, "Wczoraj wieczorem padał deszcz"), (2, "The old house")], "doc_id long, text string")
+    assert [r.doc_id for r in language.in_known_language(other, profiles, least).collect()] == [2]

@@ -42,13 +42,43 @@ def test_leaks_despite_replaced_words(spark):
     docs = spark.createDataFrame(docs, TEXTS).withColumn("item_id", F.lit("clash"))
     benchmark = spark.createDataFrame(benchmark, "item_id long, text string")
     found = decontaminate.find_leaks(docs, benchmark).collect()
-    assert sorted(map(tuple, found)) == [(1, 0, 40, 16), (2, 1, 40, 24), (3, 2, -20, 35)]
+    same = [(i, item, 40, 16) for i in (1, None) for item in (0, 9)]
+    assert sorted(map(tuple, found), key=str) == sorted([*same, (2, 1, 40, 24), (3, 2, -20, 35), (8, 3, 40, 5)], key=str)
     kept = decontaminate.without_leaks(docs, benchmark)
-    assert sorted((r.doc_id for r in kept.collect()), key=str) == [4, 5, 6, 7, 8, None]
+    assert sorted(r.doc_id for r in kept.collect()) == [4, 5, 6, 7]
     assert decontaminate.find_leaks(docs, benchmark.where("false")).collect() == []
     assert decontaminate.find_leaks(docs.where("false"), benchmark).collect() == []
 
 
+def test_leaks_equal_brute_force(spark):
+    """Passages of 3 to 60 words with up to two words replaced, in every third
+    document the whole text and in others amid other words."""
+    rng = random.Random(4)
+    items = [[f"b{rng.randrange(3000)}" for _ in range(n)] for n in range(1, 61)]
+    docs = []
+    for item in items:
+        for replaced in range(3):
+            for _ in range(2):
+                words = list(item)
+                for k in rng.sample(range(len(words)), min(replaced, len(words))):
+                    words[k] = "other"
+                more = [f"b{rng.randrange(3000)}" for _ in range(rng.choice([0, 7, 30]))]
+                docs.append(more + words + more[::-1])
+
+    def leaks(words, item):
+        for start in range(-len(item) + 1, len(words)):
+            same = [0 <= start + k < len(words) and words[start + k] == w for k, w in enumerate(item)]
+            if sum(same) >= 0.8 * len(item):
+                return True
+        return False
+
+    want = {(d, i) for d, words in enumerate(docs) for i, item in enumerate(items) if len(item) > 2 and leaks(words, item)}
+    texts = spark.createDataFrame([(d, " ".join(words)) for d, words in enumerate(docs)], TEXTS)
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = decontaminate.find_leaks(texts, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want and len(found) == len(want)
+
+
 def platform_token():
     """A made-up token with a right checksum."""
     body, crc, digits = "a1B2" * 7 + "zz", 0, ""
@@ -153,6 +183,16 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix_sources(docs.where("false")).collect() == []
 
 
+def test_small_sources_of_a_large_mix_come_near_their_targets(spark):
+    words = {"a": (300, 5), "b": (300, 10), "c": (300, 100), "d": (100_000, 1000)}
+    rows = [spark.range(n).select(F.col("id").alias("doc_id"), F.lit(s).alias("source"), F.lit(k).alias("size")) for s, (n, k) in words.items()]
+    docs = rows[0].union(rows[1]).union(rows[2]).union(rows[3])
+    sums = mixing.mix_sources(docs).groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert {r.source for r in sums} == set(words)
+    for r in sums:
+        assert r.taken == pytest.approx(r.target, rel=0.02)
+
+
 def test_queries_return_a_row_per_document(spark, small_dir):
     n = spark.read.parquet(f"{small_dir}/documents.parquet").count()
     for query in (queries.document_languages, queries.document_secrets, queries.source_mix, queries.document_tokens):
@@ -173,7 +213,7 @@ def test_pipeline_stages_keep_clean_documents(spark, small_dir, scratch):
         if k < len(corpus_pipeline.STAGES) - 1:
             assert docs.columns == columns
     ids = {r.doc_id for r in docs.where("doc_id > 10000").collect()}
-    assert ids <= {10_001}
+    assert ids == {10_001}
 
 
 def test_pipeline_stages_on_empty_tables(spark, small_dir):
