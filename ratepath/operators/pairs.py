@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratepath.operators.skew import hot_key_splits
-from ratepath.session import join_small, scratch_path
+from ratepath.session import checkpointed, join_small, scratch_path
 from ratepath.sources.store import materialize
 
 # Distinct rows of one user handled by one block; one pair of blocks yields
@@ -136,6 +136,35 @@ def _blocked_pairs(
     return _oriented(joined, values, user)
 
 
+def pairs_between(
+    rows: DataFrame,
+    others: DataFrame,
+    values: list[str],
+    user: str = "user_id",
+    item: str = "item_id",
+    block_rows: int = PAIR_BLOCK_ROWS,
+) -> DataFrame:
+    """Pair each user's ``rows`` with their ``others`` on different items, and
+    never two rows of one table; columns as in :func:`item_pairs`.
+
+    A user with many rows in either table is split into blocks of both, and
+    every block of the one meets every block of the other in a task of its
+    own."""
+    run = scratch_path(rows.sparkSession, "pairs-between")
+    sides = [materialize(df.select(user, item, *values, "n"), f"{run}/{k}") for k, df in enumerate((rows, others))]
+    hot = [hot_key_splits(df, [user], block_rows).withColumnRenamed("_splits", f"_s{k}") for k, df in enumerate(sides)]
+    splits = checkpointed(hot[0].join(hot[1], user, "full"))
+
+    def dealt(k: int, block: str, other: str, tag: str) -> DataFrame:
+        own = F.pmod(F.xxhash64(item, *values), F.coalesce(F.col(f"_s{k}"), F.lit(1))).cast("int")
+        every = F.sequence(F.lit(0), F.coalesce(F.col(f"_s{1 - k}"), F.lit(1)) - 1)
+        keys = [F.col(user), own.alias(block), F.explode(every).alias(other)]
+        return _side(join_small(sides[k], splits, user, "left"), values, item, tag, keys)
+
+    joined = dealt(0, "_lo", "_hi", "l").join(dealt(1, "_hi", "_lo", "r"), [user, "_lo", "_hi"])
+    return _oriented(joined.where("_item_l != _item_r"), values, user)
+
+
 def canonical_pairs(pairs: DataFrame) -> DataFrame:
     """Orient pair rows (item_1, item_2, user_id, rating_1, rating_2) so that
     item_1 < item_2 in byte order, each rating moving with its item, and

@@ -106,6 +106,34 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a file of a few lines, None if there is no such file."""
+    fs, jpath = hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def replace_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a file of a few lines, or put it in the place of the one at
+    ``path`` in a single step."""
+    sc = spark.sparkContext
+    fs, jpath = hadoop_fs(spark, path)
+    written = sc._jvm.org.apache.hadoop.fs.Path(f"{path}-{uuid.uuid4().hex}")
+    stream = fs.create(written)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    rename = getattr(sc._jvm.org.apache.hadoop.fs, "Options$Rename")
+    how = sc._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    files = sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(written), fs.makeQualified(jpath), how)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job itself created earlier in the
     same run and no longer reads."""

@@ -5,16 +5,21 @@ A load writes folders of its own and, last of all, the list of the files or
 batches it holds. Readers take each of those from the last load that lists it.
 Loading a file again therefore replaces all its rows, even by none, and a load
 that was stopped halfway shows nothing and harms nothing.
+
+A table may also be published whole, with the last load that is part of it. Its
+versions are folders of their own, and one small file names the current one; it
+is replaced in a single step, so readers see either the old version or the new.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratepath.session import list_dir, path_exists
+from ratepath.session import list_dir, path_exists, read_small_file, replace_small_file
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
@@ -50,12 +55,39 @@ def finish_load(keys: DataFrame, path: str, load: str) -> None:
     keys.write.parquet(f"{path}/log/{load}")
 
 
-def read_loaded(spark: SparkSession, path: str, name: str, columns: str, key: str) -> DataFrame:
+def read_loaded(
+    spark: SparkSession, path: str, name: str, columns: str, key: str, after: str = ""
+) -> DataFrame:
     """The rows of table ``name`` under ``path``, each file or batch (``key``)
-    from the last finished load that listed it."""
+    from the last finished load that listed it, if that came ``after``."""
     last = _read_loads(spark, f"{path}/log", f"{key} string, load string").groupBy(key).agg(F.max("load").alias("load"))
+    last = last.where(F.col("load") > after)
     rows = _read_loads(spark, f"{path}/{name}", f"{columns}, load string")
-    return rows.join(last, [key, "load"], "left_semi").drop("load")
+    return rows.where(F.col("load") > after).join(last, [key, "load"], "left_semi").drop("load")
+
+
+def last_load(spark: SparkSession, path: str) -> str:
+    """The name of the last finished load, empty before the first."""
+    done = [n for n in list_dir(spark, f"{path}/log") if path_exists(spark, f"{path}/log/{n}/_SUCCESS")]
+    return max(done, default="").removeprefix("load=")
+
+
+def publish(rows: DataFrame, path: str, load: str) -> None:
+    """Make ``rows`` the current version of the table at ``path``, which then
+    holds everything up to ``load``."""
+    folder = f"version-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{path}/{folder}")
+    replace_small_file(rows.sparkSession, f"{path}/current.json", json.dumps({"folder": folder, "load": load}))
+
+
+def read_published(spark: SparkSession, path: str) -> tuple[DataFrame | None, str]:
+    """The current version of the table at ``path`` and the last load that is
+    part of it; None and an empty name before the first."""
+    found = read_small_file(spark, f"{path}/current.json")
+    if found is None:
+        return None, ""
+    current = json.loads(found)
+    return spark.read.parquet(f"{path}/{current['folder']}"), current["load"]
 
 
 def loaded_keys(spark: SparkSession, path: str, key: str) -> set[str]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratepath.operators import incremental as inc
 from ratepath.operators import ratings as rt
 from ratepath.operators import shortest as sp
-from ratepath.operators.co_ratings import co_ratings
+from ratepath.operators.co_ratings import co_rater_counts, co_ratings
 from ratepath.plans import file_jobs
 from ratepath.session import read_table
 from ratepath.sources import formats as fmt
@@ -99,11 +99,12 @@ def test_resumed_run_equals_uninterrupted(spark, small_dir, scratch):
     assert rows_of(resumed) == rows_of(sp.shortest_path_report(edges, "N0"))
 
 
-STORES = {"current": inc.CurrentRatingsStore, "history": inc.HistoryStore, "co_ratings": inc.CoRatingStore}
+STORES = {"current": inc.CurrentRatingsStore, "history": inc.HistoryStore, "co_ratings": inc.CoRatingStore, "pair_counts": inc.PairCountStore}
 BATCH_RESULTS = {
     "current": rt.latest_ratings,
     "history": lambda r: rt.user_histories(r),
     "co_ratings": co_ratings,
+    "pair_counts": co_rater_counts,
 }
 
 
@@ -112,7 +113,7 @@ def _table(store, kind, **how):
 
 
 @pytest.mark.parametrize("kind", list(STORES))
-def test_stores_follow_their_batches(spark, small_dir, scratch, kind):
+def test_stores_follow_their_batches(spark, small_dir, scratch, kind, monkeypatch):
     ratings = read_table(spark, small_dir, "ratings")
     days = inc.batch_ids(ratings)
     store = STORES[kind](spark, f"{scratch}/a")
@@ -121,6 +122,10 @@ def test_stores_follow_their_batches(spark, small_dir, scratch, kind):
     store.merge(ratings, half)
     early = rows_of(BATCH_RESULTS[kind](ratings.where(inc.daily_batch() <= half[-1])))
     assert _table(store, kind) == early
+    store.publish()
+    table = store.keyed()
+    assert _table(store, kind) == early
+    assert table.count() == table.select(*store.keys).distinct().count() == len(early)
 
     # A merge that stops before its end shows nothing, and a rerun completes it.
     stopped = STORES[kind](spark, f"{scratch}/a")
@@ -136,7 +141,20 @@ def test_stores_follow_their_batches(spark, small_dir, scratch, kind):
     assert _table(store, kind) == early
     store.merge(ratings, days)
     store.merge(ratings, days[-5:])
-    assert _table(store, kind) == rows_of(BATCH_RESULTS[kind](ratings))
+    full = rows_of(BATCH_RESULTS[kind](ratings))
+    assert _table(store, kind) == full
+
+    # So does a publish.
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr("ratepath.sources.store.replace_small_file", stop)
+        store.publish()
+    assert _table(store, kind) == full
+    store.publish()
+    assert _table(STORES[kind](spark, f"{scratch}/a"), kind) == full
+    assert store.keyed().inputFiles() != table.inputFiles()
     assert _table(store, kind, as_of=half[-1]) == early
 
 
@@ -215,4 +233,20 @@ def test_daily_counts_do_not_depend_on_micro_batches(spark, scratch):
             ("i", dt.date(2020, 1, 5), 3, 6.0, True),
             ("j", dt.date(2020, 1, 20), 1, 2.0, False),
         ]
-        assert [r.user_id for r in spark.read.parquet(f"{out}/late").collect()] == ["x"]
\ No newline at end of file
+        assert sorted(map(tuple, store.finished_days().collect())) == [("i", dt.date(2020, 1, 5), 3, 6.0)]
+        assert [r.user_id for r in spark.read.parquet(f"{out}/late").collect()] == ["x"]
+
+@pytest.mark.parametrize("block_rows", [2048, 3])
+def test_pairs_between_two_tables(spark, block_rows):
+    from ratepath.operators.pairs import pairs_between
+
+    schema = "user_id string, item_id string, rating int, n bigint"
+    rows = [("u", f"{k}", k, 1 + k % 2) for k in range(8)] + [("v", "1", 5, 1), ("w", "2", 6, 1)]
+    others = [("u", f"{k}", 10 + k, 2) for k in range(5, 12)] + [("v", "3", 7, 1), ("x", "1", 1, 1)]
+    want = []
+    for u, i, a, n in rows:
+        for v, j, b, m in others:
+            if u == v and i != j:
+                want.append((i, j, u, a, b, n * m) if i < j else (j, i, u, b, a, n * m))
+    found = pairs_between(*(spark.createDataFrame(x, schema) for x in (rows, others)), ["rating"], block_rows=block_rows)
+    assert sorted(map(tuple, found.collect())) == sorted(want)
