@@ -22,6 +22,11 @@ Scale notes:
   exceeds ``max_fanout`` has its edges spread over several parts, and only
   its frontier row is copied once per part, so a hub that starts a third of
   all edges still spreads over many tasks.
+* A round carries routes one edge further. Where routes are still getting
+  better after ``LONG_AFTER`` rounds, they are long, as in a road network. The
+  graph is then cut into regions that each fit into a task, and before every
+  further round each task carries the routes on inside its regions until they
+  no longer change. Rounds then follow the number of regions on a route.
 * Because the hop count takes part in the comparison, a zero-weight cycle
   never wins. A route that wins while visiting a node twice can only come
   from a cycle of negative total weight; the run then fails (or reports it).
@@ -29,14 +34,17 @@ Scale notes:
 
 from __future__ import annotations
 
+import heapq
 import uuid
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratepath.operators.graph import cheapest_simple_paths, graph_nodes, usable_edges
+from ratepath.operators.regions import regions
 from ratepath.operators.skew import fan_out, split_hot_sources
 from ratepath.session import bucketed_table, list_dir, path_exists, remove_own, scratch_path
 
@@ -46,6 +54,10 @@ MAX_FANOUT = 1_000_000
 # count observed in the previous round) is shipped whole to the tasks reading
 # the edges.
 BROADCAST_FRONTIER_IDS = 1_000_000
+# Rounds after which routes are carried on inside regions of the graph.
+LONG_AFTER = 30
+
+_STATE = "source string, node string, distance bigint, hops int, via string, path array<string>, changed boolean"
 
 
 class NegativeCycleError(RuntimeError):
@@ -135,6 +147,7 @@ def relax(
     progress_dir: str | None = None,
     stop_after_rounds: int | None = None,
     paths: bool = True,
+    start: DataFrame | None = None,
 ) -> Relaxed:
     """Run the relaxation from each of ``sources`` over prepared
     ``edges`` (see :func:`routing_edges`).
@@ -154,6 +167,9 @@ def relax(
     With ``paths=False`` no node sequence is kept or compared, which makes
     every round lighter; negative cycles can then not be detected, so it is
     refused when there could be one (see :func:`may_cycle_below_zero`).
+
+    ``start`` gives routes to go on from instead of none, with the columns of
+    the state and ``changed`` for those whose onward edges are to be tried.
     """
     spark: SparkSession = edges.sparkSession
     if not paths and may_cycle_below_zero(edges):
@@ -169,7 +185,10 @@ def relax(
             nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
         start_round = 0
         changed, cycles, state, where = _write_round(
-            _initial_state(nodes, sources, paths), run_dir, 0, buckets
+            _initial_state(nodes, sources, paths) if start is None else start.repartition("source", "node"),
+            run_dir,
+            0,
+            buckets,
         )
         written_here.append(where)
     else:
@@ -179,16 +198,25 @@ def relax(
 
     key = _route_key(tie, paths)
     rounds = start_round
+    homes = None
     while not cycles and changed > 0:
         if stop_after_rounds is not None and rounds - start_round >= stop_after_rounds:
             break
-        length = rounds + 3 if paths else 2  # a route gains one node a round
+        settled = []
+        if rounds >= LONG_AFTER and homes is None:
+            homes = False if may_cycle_below_zero(edges) else regions(edges)
+        if homes:
+            where = f"{run_dir.rstrip('/')}/settled-{uuid.uuid4().hex}"
+            state = bucketed_table(_settle_regions(state, edges, homes, key), where, ["source", "node"], buckets)
+            settled = [where]
+            changed, longest = state.where("changed").agg(F.count(F.lit(1)), F.max("hops")).first()
+        length = 2 if not paths else longest + 2 if homes else rounds + 3  # a route gains one node a round
         small = hot is None and changed * length <= BROADCAST_FRONTIER_IDS
         changed, cycles, state, where = _write_round(
             _round(state, prepared, hot, key, small), run_dir, rounds + 1, buckets
         )
         rounds += 1
-        for old in written_here:
+        for old in written_here + settled:
             remove_own(spark, old)
         written_here = [where]
     finished = cycles or changed == 0
@@ -282,6 +310,60 @@ def _round(
     )
 
 
+def _settle_regions(state: DataFrame, edges: DataFrame, homes: DataFrame, key: list[str]) -> DataFrame:
+    """The state after routes were carried on along the edges inside each
+    region, from the nodes that changed, until none gets better."""
+    with_path, with_via = "path" in key, "via" in key
+    columns = [field.split()[0] for field in _STATE.split(", ")]
+
+    def settle(region, nodes: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
+        onward: dict[str, list] = {}
+        for src, dst, weight in zip(inner["src"], inner["dst"], inner["weight"].tolist(), strict=True):
+            onward.setdefault(src, []).append((dst, weight))
+        done = []
+        for source, rows in nodes.groupby("source"):
+            best, better, heap = {}, set(), []
+            for node, distance, hops, via, path, changed in rows[columns[1:]].itertuples(index=False):
+                route = (int(distance), int(hops), *([via or ""] if with_via else []), *([tuple(path)] if with_path and hops >= 0 else []))
+                best[node] = (route, via) if hops >= 0 else (None, None)
+                if changed:
+                    better.add(node)
+                    heap.append((route, node))
+            heapq.heapify(heap)
+            while heap:
+                route, node = heapq.heappop(heap)
+                if route != best[node][0]:
+                    continue
+                for dst, weight in onward.get(node, ()):
+                    ends = ([node] if with_via else []) + ([(*route[-1], dst)] if with_path else [])
+                    further = (route[0] + weight, route[1] + 1, *ends)
+                    if best[dst][0] is None or further < best[dst][0]:
+                        best[dst] = (further, node if with_via or with_path else None)
+                        better.add(dst)
+                        heapq.heappush(heap, (further, dst))
+            for node, (route, via) in best.items():
+                if route is None:
+                    done.append((source, node, 0, -1, None, None, False))
+                else:
+                    done.append((source, node, *route[:2], via, list(route[-1]) if with_path else None, node in better))
+        return pd.DataFrame(done, columns=columns)
+
+    placed = state.join(homes, "node", "left")
+    # Whole numbers without nulls stay exact; hops tell an unreached node.
+    placed = placed.withColumns({"distance": F.coalesce("distance", F.lit(0)), "hops": F.coalesce("hops", F.lit(-1))})
+    active = placed.where("changed").select("region").distinct()
+    source, target = (homes.withColumnsRenamed({"node": end, "region": f"{end}_region"}) for end in ("src", "dst"))
+    inner = edges.join(source, "src").join(target, "dst").where("src_region = dst_region")
+    inner = inner.select(F.col("src_region").alias("region"), "src", "dst", F.col("weight").cast("bigint").alias("weight"))
+    busy = placed.join(active, "region", "left_semi").groupBy("region")
+    moved = busy.cogroup(inner.join(active, "region", "left_semi").groupBy("region")).applyInPandas(settle, _STATE)
+    idle = placed.join(active, "region", "left_anti").select(*columns)
+    reached = F.col("hops") >= 0
+    return moved.unionByName(idle).withColumns(
+        {"distance": F.when(reached, F.col("distance")), "hops": F.when(reached, F.col("hops"))}
+    )
+
+
 def _last_saved_round(spark: SparkSession, progress_dir: str) -> tuple[int, str] | None:
     """(round, folder) of the last round written completely under
     ``progress_dir``; folders of rounds a stopped run left half-written are

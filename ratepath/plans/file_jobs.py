@@ -22,6 +22,7 @@ from ratepath.functions.text import holds_any
 from ratepath.operators.co_ratings import CO_RATING_FIELDS, co_ratings
 from ratepath.operators.graph import graph_nodes
 from ratepath.operators.pairs import collapse_copies, item_pairs, repeated_entries
+from ratepath.operators.route_store import RouteStore
 from ratepath.operators.shortest import (
     path_report,
     relax,
@@ -250,6 +251,14 @@ def shortest_path_job(spark: SparkSession, tables_dir: str, source: str = "N0")
     return run_shortest_path_job(lines, source, scratch_path(spark, "shortest-path-job"))
 
 
+def shortest_path_incremental(spark: SparkSession, tables_dir: str, source: str = "N0") -> DataFrame:
+    """The shortest-path report kept current while the raw edge files are loaded
+    one by one, with the file that last changed each node's route."""
+    store = RouteStore(spark, scratch_path(spark, "route-store"), source)
+    store.load(read_table(spark, tables_dir, "edge_lines"))
+    return store.report()
+
+
 def ingest_rating_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the raw rating files into a typed table with a quarantine."""
     lines = read_table(spark, tables_dir, "rating_lines")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratepath.operators import alternatives
 from ratepath.operators import graph as g
 from ratepath.operators import routes as rs
 from ratepath.operators import shortest as sp
@@ -153,3 +154,15 @@ def graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ratepath.operators.components import component_sizes, weak_components
 
     return component_sizes(weak_components(_edges(spark, tables_dir)))
+
+
+def k_shortest_routes(
+    spark: SparkSession, tables_dir: str, source: str = "N0", target: str = "N15", count: int = 10
+) -> DataFrame:
+    """The cheapest cycle-free routes from the source to one node."""
+    return alternatives.cheapest_alternatives(_edges(spark, tables_dir), source, target, count)
+
+
+def k_nearest_hubs(spark: SparkSession, tables_dir: str, count: int = 3) -> DataFrame:
+    """The hubs with the cheapest routes to each node."""
+    return alternatives.nearest_sources(_edges(spark, tables_dir), HUBS, count).withColumnRenamed("source", "hub")
