@@ -20,7 +20,7 @@ from ratepath.sources.store import materialize
 # Words that a seed spans, by the longest passages it is for. Passages of up to
 # four words are looked for as they are. In longer ones up to two words may be
 # replaced (one in those under ten) and some seed still ignores them.
-SPANS = ((3, 3), (4, 4), (5, 5), (9, 6), (11, 5), (17, 6), (None, 9))
+SPANS = ((3, 3), (4, 4), (5, 5), (9, 6), (11, 5), (13, 6), (None, 7))
 # Matching words in one stretch that make a leak, or the share of a passage's
 # words that stand in their place.
 LEAK_WORDS = 13
