@@ -250,3 +250,18 @@ def test_pairs_between_two_tables(spark, block_rows):
                 want.append((i, j, u, a, b, n * m) if i < j else (j, i, u, b, a, n * m))
     found = pairs_between(*(spark.createDataFrame(x, schema) for x in (rows, others)), ["rating"], block_rows=block_rows)
     assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
+def test_strict_reads_move_no_line_and_name_the_first_bad_one(spark, scratch):
+    from ratepath.sources import files
+
+    with open(f"{scratch}/edges.txt", "w") as out:
+        out.write("a,b,1\r\né,c,2\n")
+    found = files.read_edges(spark, f"{scratch}/edges.txt")
+    assert sorted(map(tuple, found.collect())) == [("a", "b", 1), ("é", "c", 2)]
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    with open(f"{scratch}/edges.txt", "a") as out:
+        out.write("a,b\na,b,x\n")
+    with pytest.raises(files.MalformedLineError, match=r"edges.txt at byte 14: too_few_fields"):
+        files.read_edges(spark, f"{scratch}/edges.txt")
+    assert files.read_edges(spark, f"{scratch}/edges.txt", "lenient").count() == 2
