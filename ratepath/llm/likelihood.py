@@ -1,19 +1,20 @@
 """Log-probabilities of texts under a word n-gram model, as a weighted backoff
 automaton.
 
-The model's states are the contexts that n-grams of the training texts leave.
-A word follows an arc out of the current state if the n-gram is known;
-otherwise the failure arc leads to the next shorter context at the price of its
-backoff weight, down to the smoothed probability of the word alone.
-
-Every word is part of the model, and so is every longer n-gram that occurs
-``LEAST`` times or more; the automaton grows with the training texts and no task
-ever holds it. The texts are dealt into packs. A pack sends the hashes of its
-distinct n-grams to the buckets they belong to, which add up what all packs say
-of an n-gram and send the sums back. The first exchange settles how often words
-and pairs occur, the second how often three words do whose pairs are both known
-(no others can be), the third the weights of the failure arcs. After that a pack
-has all arcs that its own texts can take.
+The model's states are the words and pairs of words that occur ``LEAST`` times or
+more in the training texts. A word follows an arc out of the current state if it
+came after that state in training; otherwise the failure arc leads to the state
+one word shorter, at a price, down to the smoothed probability of the word alone.
+An arc's chance counts the shorter state's opinion as ``TRUST`` more occurrences,
+so the price of a failure follows from how often its state occurs. A text is read
+once from left to right; the state is carried from word to word.
+
+The automaton grows with the training texts and no task ever holds it. The texts
+are dealt into packs. A pack sends the hashes of its distinct n-grams to the
+buckets they belong to, which add up what all packs say of an n-gram and send the
+sums back. The first exchange settles how often words and pairs occur, the second
+how often three words do whose first two are a state. After that a pack has all
+arcs that its own texts can take.
 """
 
 from __future__ import annotations
@@ -32,15 +33,19 @@ from ratepath.session import scratch_path
 from ratepath.sources.store import materialize
 
 LEAST = 2
-DISCOUNT = 0.5
+# What the shorter state's chances weigh, in occurrences of a word or a pair.
+TRUST = (200.0, 50.0)
 ADDED = 0.1
+# Positions that one lane of a traversal covers.
+LANE = 512
 # Text bytes of a pack; a longer text is a pack of its own.
 PACK_BYTES = 6 << 20
 # Words of the corpus per bucket, and the number of buckets of a small corpus.
 BUCKET_WORDS = 4_000_000
 LEAST_BUCKETS = 64
 
-# Lets Spark delete what an exchange shuffled as soon as its sums are stored.
+# Lets Spark delete what an exchange shuffled as soon as its sums are stored. Only
+# the session of a run's own exchanges has it set.
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The last two bits of an n-gram's key are its number of words. No word has
@@ -56,12 +61,16 @@ _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score do
 
 
 def _press(values: np.ndarray) -> bytes:
-    return values.nbytes.to_bytes(8, "little") + pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+    """Compressed with the first bytes of all values together, then the second
+    ones and so on, since the high bytes are mostly zero."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return values.nbytes.to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
 def _unpress(data: bytes, kind: type) -> np.ndarray:
     size = int.from_bytes(data[:8], "little")
-    return np.frombuffer(pa.decompress(data[8:], size, codec="zstd", asbytes=True), kind)
+    planes = np.frombuffer(pa.decompress(data[8:], size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _rows(rows: list[tuple], schema: str) -> pa.RecordBatch:
@@ -136,25 +145,23 @@ def _joined(before: np.ndarray, word: np.ndarray, length: int) -> np.ndarray:
 
 
 def _with_threes(pack: Pack, counts: np.ndarray) -> Pack:
-    """The pack with its n-grams of three words whose pairs are both known."""
+    """The pack with its n-grams of three words whose first two are a state."""
     word, pair = pack.at
-    known = counts[pair] >= LEAST
-    here = np.flatnonzero(known[1:] & known[:-1]) + 1
+    here = np.flatnonzero((counts[pair[:-1]] >= LEAST) & (pack.keys[pair[1:]] > 0)) + 1
     threes = np.zeros(len(word), np.uint64)
     threes[here] = _joined(pack.keys[pair[here - 1]], pack.keys[word[here]], 3)
     keys, at = np.unique(threes, return_inverse=True)
     return pack._replace(keys=np.append(pack.keys, keys), at=np.stack([word, pair, at + len(pack.keys)]))
 
 
-def _send(pack: int, keys: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Rows for the buckets, which split the range of keys evenly."""
-    edges = np.arange(1, buckets, dtype=np.uint64) * np.uint64(2**64 // buckets)
-    cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+def _send(pack: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Rows for the buckets that keys fall into; they split the range evenly."""
+    bucket = keys // np.uint64(2**64 // buckets + 1)
+    cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(keys)]
     return _rows(
         [
-            (k, pack, _press(np.diff(keys[a:b], prepend=np.uint64(0))), _press(values[:, a:b]))
-            for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))
-            if a < b
+            (int(bucket[a]), pack, _press(np.diff(keys[a:b], prepend=np.uint64(0))), _press(counts[a:b]))
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True)
         ],
         _SENT,
     )
@@ -165,56 +172,79 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ``known`` counts a bucket's words with a sum, in one row of it."""
     for rows in _grouped(batches, "bucket"):
         keys = [np.cumsum(_unpress(r["keys"], np.uint64), dtype=np.uint64) for r in rows]
-        values = [_unpress(r["data"], np.float64).reshape(-1, len(k)) for r, k in zip(rows, keys, strict=True)]
         every, at = np.unique(np.concatenate(keys), return_inverse=True)
-        sums = np.stack([np.bincount(at, v, len(every)) for v in np.concatenate(values, axis=1)])
-        known = int(((every & _LENGTH == 1) & (every != _START) & (sums[0] > 0)).sum())
+        counts = np.concatenate([_unpress(r["data"], np.int64) for r in rows])
+        sums = np.bincount(at, counts, len(every)).astype(np.int64)
+        known = int(((every & _LENGTH == 1) & (every != _START) & (sums > 0)).sum())
         end = 0
         for row, own in zip(rows, keys, strict=True):
             start, end = end, end + len(own)
-            yield _rows([(row["pack"], row["bucket"], _press(sums[:, at[start:end]]), known)], _SUMS)
+            yield _rows([(row["pack"], row["bucket"], _press(sums[at[start:end]]), known)], _SUMS)
             known = 0
 
 
-class Arcs(NamedTuple):
-    """By position: the chance of the word alone, after one and after two
-    words, 0 where there is no such arc, and how often the n-grams occur."""
-
-    chance: np.ndarray
-    times: np.ndarray
-
-
-def _arcs(pack: Pack, counts: np.ndarray, floor: float) -> Arcs:
-    times = counts[pack.at]
-    chance = np.zeros(times.shape)
-    chance[0] = (times[0] + ADDED) / floor
-    for k in (1, 2):
-        known = times[k, 1:] >= LEAST
-        chance[k, 1:][known] = (times[k, 1:][known] - DISCOUNT) / times[k - 1, :-1][known]
-    return Arcs(chance, times)
+def _counts(rows: list[dict], turn: int) -> np.ndarray:
+    """How often a pack's n-grams of an exchange occur in training."""
+    counts = np.concatenate([_unpress(r["data"], np.int64) for r in rows if r["turn"] == turn])
+    counts[0] = 0  # the place of missing n-grams
+    return counts
 
 
-def _contexts(pack: Pack, counts: np.ndarray) -> np.ndarray:
-    """Which n-grams of a pack can be states with arcs of their own."""
-    return (counts >= LEAST) & (pack.keys & _LENGTH < 3) & (pack.keys != _END)
+class Automaton(NamedTuple):
+    """The part of the model that a pack needs, by n-gram of the pack. The first
+    one stands for the state without words.
 
+    An n-gram is the arc that its last word follows out of the state of the
+    words before: ``exists`` tells whether there is one, ``gain`` is its log10
+    probability and ``next`` the state it leads to. As a state, an n-gram has a
+    ``size`` in words and a failure arc to ``shorter`` that costs ``price``."""
 
-def _sums(rows: list[dict], turn: int, width: int = 1) -> np.ndarray:
-    """What the buckets sent back in an exchange."""
-    found = [_unpress(r["data"], np.float64).reshape(width, -1) for r in rows if r["turn"] == turn]
-    return np.concatenate(found, axis=1) if found else np.zeros((width, 0))
+    exists: np.ndarray
+    gain: np.ndarray
+    next: np.ndarray
+    size: np.ndarray
+    shorter: np.ndarray
+    price: np.ndarray
 
 
-def _counts(rows: list[dict], turn: int) -> np.ndarray:
-    counts = _sums(rows, turn)[0]
-    counts[0] = 0  # the place of missing n-grams
-    return counts
-
-
-def _counted(row: dict, rest: list[dict]) -> tuple[Pack, np.ndarray]:
-    """A pack with all its n-grams, and how often they occur in training."""
-    counts = _counts(rest, 0)
-    return _with_threes(_open(row), counts), np.append(counts, _counts(rest, 1))
+def _automaton(pack: Pack, counts: np.ndarray, floor: float) -> Automaton:
+    size = (pack.keys & _LENGTH).astype(np.int64)
+    state, shorter = np.zeros((2, len(size)), np.int64)
+    for k in (1, 2):
+        state[pack.at[k, 1:]] = pack.at[k - 1, :-1]
+        shorter[pack.at[k]] = pack.at[k - 1]
+    shorter[size == 0] = 0
+    chance = (counts + ADDED) / floor
+    follow = np.where(counts >= LEAST, np.arange(len(size)), 0)
+    price = np.zeros(len(size))
+    for k, trust in enumerate(TRUST, 1):
+        arcs = np.flatnonzero(size == k + 1)
+        chance[arcs] = (counts[arcs] + trust * chance[shorter[arcs]]) / (counts[state[arcs]] + trust)
+        stays = (counts[arcs] >= LEAST) & (k == 1)
+        follow[arcs] = np.where(stays, arcs, follow[shorter[arcs]])
+        price[size == k] = np.log10(trust / (counts[size == k] + trust))
+    return Automaton((counts > 0) | (size == 1), np.log10(chance), follow, size, shorter, price)
+
+
+def _traverse(model: Automaton, at: np.ndarray) -> np.ndarray:
+    """The log10 probability of the word at each position. Lanes of positions are
+    read side by side. Each starts two words early, after which its state is the
+    one that the lane before ends in."""
+    lanes = -(-at.shape[1] // LANE)
+    at = np.pad(at, ((0, 0), (2, lanes * LANE - at.shape[1])))
+    first = np.arange(lanes) * LANE
+    state = np.zeros(lanes, np.int64)
+    gains = np.zeros((LANE + 2, lanes))
+    for step in range(LANE + 2):
+        arc = at[model.size[state], first + step]
+        for _ in TRUST:
+            fails = np.flatnonzero(~model.exists[arc] & (state > 0))
+            gains[step, fails] += model.price[state[fails]]
+            state[fails] = model.shorter[state[fails]]
+            arc[fails] = at[model.size[state[fails]], first[fails] + step]
+        gains[step] += model.gain[arc]
+        state = model.next[arc]
+    return gains[2:].T.ravel()
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -231,20 +261,17 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     spark = docs.sparkSession
     run = scratch_path(spark, "likelihood")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("learn"))
-    packs = texts.mapInArrow(_read_packs, _PACK).withColumn("pack", F.monotonically_increasing_id())
-    packs = materialize(packs, f"{run}/packs")
+    materialize(texts.mapInArrow(_read_packs, _PACK).withColumn("pack", F.monotonically_increasing_id()), f"{run}/packs")
+    own_session = spark.newSession()
+    own_session.conf.set(_FREE_SHUFFLES, "true")
+    packs = own_session.read.parquet(f"{run}/packs")
     tokens, total, n = packs.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "trained")), F.count("pack")).first()
     buckets = max(LEAST_BUCKETS, tokens // BUCKET_WORDS)
     least_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def exchange(sent: DataFrame, name: str) -> DataFrame:
         dealt = sent.repartition(max(least_parts, buckets), "bucket").sortWithinPartitions("bucket")
-        before = spark.conf.get(_FREE_SHUFFLES, "false")
-        spark.conf.set(_FREE_SHUFFLES, "true")
-        try:
-            return materialize(dealt.mapInArrow(_add_up, _SUMS), f"{run}/{name}")
-        finally:
-            spark.conf.set(_FREE_SHUFFLES, before)
+        return materialize(dealt.mapInArrow(_add_up, _SUMS), f"{run}/{name}")
 
     def with_sums(*sums: DataFrame) -> DataFrame:
         """Each pack, followed by its sums in the order of its keys."""
@@ -257,7 +284,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         for (row,) in _grouped(batches, "pack"):
             pack = _open(row)
             times = sum(np.bincount(at[pack.learn], minlength=len(pack.keys)) for at in pack.at)
-            yield _send(row["pack"], pack.keys, times[None].astype(np.float64), buckets)
+            yield _send(row["pack"], pack.keys, times, buckets)
 
     def send_threes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, *rest in _grouped(batches, "pack"):
@@ -265,50 +292,27 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             first = len(pack.keys)
             pack = _with_threes(pack, _counts(rest, 0))
             times = np.bincount(pack.at[2][pack.learn] - first, minlength=len(pack.keys) - first)
-            yield _send(row["pack"], pack.keys[first:], times[None].astype(np.float64), buckets)
+            yield _send(row["pack"], pack.keys[first:], times, buckets)
 
     counted = exchange(packs.mapInArrow(send_counts, _SENT), "counts")
     distinct = counted.agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
     floor = total + ADDED * (distinct + 1)
-
     threes = exchange(with_sums(counted).mapInArrow(send_threes, _SENT), "threes")
 
-    def send_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What the arcs out of a state take of its own chances and of those
-        of the next shorter one. Each occurrence of an n-gram brings its part."""
-        for row, *rest in _grouped(batches, "pack"):
-            pack, counts = _counted(row, rest)
-            chance, times = _arcs(pack, counts, floor)
-            taken = np.zeros((2, len(counts)))
-            for k in (1, 2):
-                here = np.flatnonzero((chance[k] > 0) & pack.learn)
-                state = pack.at[k - 1, here - 1]
-                for j in (0, 1):
-                    taken[j] += np.bincount(state, chance[k - j, here] / times[k, here], len(counts))
-            some = _contexts(pack, counts)
-            yield _send(row["pack"], pack.keys[some], taken[:, some], buckets)
-
-    shared = exchange(with_sums(counted, threes).mapInArrow(send_shares, _SENT), "shares")
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, *rest in _grouped(batches, "pack"):
-            pack, counts = _counted(row, rest)
-            chance, times = _arcs(pack, counts, floor)
-            own, lower = np.maximum(1e-9, 1 - _sums(rest, 2, 2))
-            fail = np.zeros(len(counts))
-            fail[_contexts(pack, counts)] = np.log10(own / lower)
-            alone = np.log10(chance[0])
-            alone[pack.starts] = 0
-            whole = alone
-            for k in (1, 2):
-                back = np.append(0, fail[pack.at[k - 1, :-1]])
-                back[pack.starts] = 0
-                whole = np.where(chance[k] > 0, np.log10(np.where(chance[k] > 0, chance[k], 1)), back + whole)
-            known = times[0] > 0
-            known[pack.starts] = False
-            sizes = np.diff(np.append(pack.starts, len(known))) - 1
+            counts = _counts(rest, 0)
+            pack = _with_threes(_open(row), counts)
+            model = _automaton(pack, np.append(counts, _counts(rest, 1)), floor)
+            word = pack.at[0]
+            known, alone, whole = counts[word] > 0, model.gain[word], _traverse(model, pack.at)[: len(word)]
+            for values in (known, alone, whole):
+                values[pack.starts] = 0
+            sizes = np.diff(np.append(pack.starts, len(word))) - 1
             sums = (np.add.reduceat(x, pack.starts).tolist() for x in (known.astype(np.int64), alone, whole))
             yield _rows(list(zip(row["doc_ids"], sizes.tolist(), *sums, strict=True)), _SCORES)
 
-    scored = with_sums(counted, threes, shared).mapInArrow(score, _SCORES)
-    return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    materialize(with_sums(counted, threes).mapInArrow(score, _SCORES), f"{run}/scores")
+    return spark.read.parquet(f"{run}/scores").select(
+        "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"
+    )

@@ -6,7 +6,6 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
-from functools import lru_cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,22 +125,15 @@ class PlainModel:
         self.n = Counter(tuple(x[k - w : k]) for x in lines for w in (1, 2, 3) for k in range(w, len(x) + 1))
         self.words = {g[0] for g in self.n if len(g) == 1} - {"<s>"}
         self.floor = sum(map(len, texts)) + 0.1 * (len(self.words) + 1)
-        self.after = {}
-        for g, n in self.n.items():
-            if len(g) > 1 and n > 1:
-                self.after.setdefault(g[:-1], []).append(g[-1])
 
     def chance(self, context, word):
         if not context:
             return (self.n[(word,)] + 0.1) / self.floor
-        if self.n[(*context, word)] > 1:
-            return (self.n[(*context, word)] - 0.5) / self.n[context]
-        return self.left(context) * self.chance(context[1:], word)
-
-    @lru_cache(maxsize=None)
-    def left(self, context):
-        arcs = self.after.get(context, [])
-        return (1 - sum(self.chance(context, w) for w in arcs)) / (1 - sum(self.chance(context[1:], w) for w in arcs))
+        shorter = self.chance(context[1:], word)
+        if self.n[context] < 2:
+            return shorter
+        trust = likelihood.TRUST[len(context) - 1]
+        return (self.n[(*context, word)] + trust * shorter) / (self.n[context] + trust)
 
     def score(self, tokens):
         line = ["<s>", *tokens]
