@@ -5,6 +5,7 @@
 * Its two stages alone: rating lines -> history lines, and history lines ->
   co-rating lines.
 * The shortest-path job: edge lines -> one report file.
+* The release job: rating lines -> a table fit to share.
 * Loads of raw files into typed tables that can be repeated safely.
 * A shortest-path run that can be stopped and resumed.
 
@@ -22,6 +23,7 @@ from ratepath.functions.text import holds_any
 from ratepath.operators.co_ratings import CO_RATING_FIELDS, co_ratings
 from ratepath.operators.graph import graph_nodes
 from ratepath.operators.pairs import collapse_copies, item_pairs, repeated_entries
+from ratepath.operators.release import dense_core, numbered_users
 from ratepath.operators.route_store import RouteStore
 from ratepath.operators.shortest import (
     path_report,
@@ -29,7 +31,7 @@ from ratepath.operators.shortest import (
     require_no_negative_cycle,
     routing_edges,
 )
-from ratepath.session import path_exists, read_table, scratch_path
+from ratepath.session import join_small, path_exists, read_table, scratch_path
 from ratepath.sources import formats as fmt
 from ratepath.sources.files import write_co_ratings, write_shortest_paths
 from ratepath.sources.lines import write_ordered_lines
@@ -194,6 +196,31 @@ def resumable_path_report(
     return materialize(path_report(routes, graph_nodes(edges), source), report_path)
 
 
+# Release job ----------------------------------------------------------------
+
+def run_rating_release(lines: DataFrame, out_dir: str, least: int = 5) -> DataFrame:
+    """Rating lines to a table that can be shared, at ``out_dir``/release:
+    (user_no, item_id, rating, rated_at), one row per user and item, with at
+    least ``least`` rows for every user and every item in it.
+
+    All that names users stays under ``out_dir``/private: rejected lines, which
+    id each number stands for (user_numbers), and working tables."""
+    private = f"{out_dir}/private"
+    materialize(fmt.rating_line_rejects(lines), f"{private}/rejects")
+    newest = F.max(F.struct(F.col("rated_at").isNotNull().alias("has_time"), "rated_at", "rating")).alias("_newest")
+    current = (
+        fmt.parse_rating_lines(lines, with_time=True)
+        .groupBy("user_id", "item_id")
+        .agg(newest)
+        .select("user_id", "item_id", "_newest.rating", "_newest.rated_at")
+    )
+    core = dense_core(current, least, f"{private}/core")
+    numbers = materialize(numbered_users(core), f"{private}/user_numbers")
+    release = join_small(core, numbers, "user_id").select("user_no", "item_id", "rating", "rated_at")
+    # Rows are dealt out anew, so that no file tells which ids hash alike.
+    return materialize(release.repartition("user_no", "item_id"), f"{out_dir}/release")
+
+
 # Repeatable loads ----------------------------------------------------------
 
 def _load(lines: DataFrame, rows: DataFrame, rejects: DataFrame, table_dir: str) -> None:
@@ -259,6 +286,13 @@ def shortest_path_incremental(spark: SparkSession, tables_dir: str, source: str
     return store.report()
 
 
+def public_rating_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw rating lines as a table fit to share: no users or items with
+    under five ratings, and numbers in place of user ids."""
+    lines = read_table(spark, tables_dir, "rating_lines")
+    return run_rating_release(lines, scratch_path(spark, "rating-release"))
+
+
 def ingest_rating_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the raw rating files into a typed table with a quarantine."""
     lines = read_table(spark, tables_dir, "rating_lines")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratepath.operators import approx as ax
 from ratepath.operators import co_ratings as co
+from ratepath.operators import prior
 from ratepath.operators import ratings as rt
 from ratepath.operators import similarity as sim
 from ratepath.session import read_table
@@ -180,3 +181,14 @@ def item_pair_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more often two items share raters than their popularity
     alone predicts."""
     return co.item_pair_lift(_ratings(spark, tables_dir))
+
+
+def ratings_with_prior_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rating with what was known of its item and user when it was made."""
+    return prior.ratings_with_prior_means(_ratings(spark, tables_dir))
+
+
+def similar_items_category_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, how often an item's ten most similar items share it, next
+    to what chance would give."""
+    return sim.neighbor_categories(_ratings(spark, tables_dir), read_table(spark, tables_dir, "item_catalogue"))
