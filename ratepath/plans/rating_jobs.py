@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratepath.operators import approx as ax
 from ratepath.operators import co_ratings as co
-from ratepath.operators import prior
+from ratepath.operators import item_sets, prior
 from ratepath.operators import ratings as rt
 from ratepath.operators import similarity as sim
 from ratepath.session import read_table
@@ -192,3 +192,14 @@ def similar_items_category_check(spark: SparkSession, tables_dir: str) -> DataFr
     """Per category, how often an item's ten most similar items share it, next
     to what chance would give."""
     return sim.neighbor_categories(_ratings(spark, tables_dir), read_table(spark, tables_dir, "item_catalogue"))
+
+
+def recommendation_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often ten recommended items hold the newest one a user liked, by item
+    similarity and by popularity alone."""
+    return sim.recommendation_hits(_ratings(spark, tables_dir))
+
+
+def frequent_item_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of three or more items that many users rated together."""
+    return item_sets.frequent_item_sets(_ratings(spark, tables_dir))
