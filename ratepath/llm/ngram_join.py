@@ -196,8 +196,8 @@ def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int, path:
 
 def _joined_so_far(links: DataFrame) -> DataFrame:
     """(id, component): the smallest neighbour of each document's smallest
-    neighbour. Equal only for documents that links connect, and nearly always
-    equal for those, which is enough to leave out pairs that add nothing."""
+    neighbour. Equal only for documents that links connect, and often equal for
+    those, which leaves out most pairs that add nothing between two rounds."""
     near = links.select(F.col("a").alias("id"), F.col("b").alias("other")).union(links.select("b", "a"))
     least = near.groupBy("id").agg(F.min("other").alias("other"))
     least = least.select("id", F.least("id", "other").alias("low"))
@@ -271,7 +271,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, cells:
         near = materialize(_bounded(pairs, firsts, percent), f"{run}/near-{turn}")
         more = _linked(near, texts, width, percent, f"{run}/star-{turn}")
         links = more if links is None else links.union(more)
-        group = _joined_so_far(links)
+        # All pairs that are still apart are compared next. A large group must
+        # have one label by then, or it would be expanded into its pairs.
+        group = _joined_so_far(links) if turn + 1 < STAR_ROUNDS else components(links)
         filed = materialize(
             filed.select("cell", "id").join(group, "id", "left").withColumn("component", F.coalesce("component", "id")),
             f"{run}/grouped-{turn}",
@@ -300,7 +302,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, cells:
         .distinct()
     )
     rest = _linked(materialize(found, f"{run}/found"), texts, width, percent, f"{run}/rest")
-    group = components(links.union(rest))
+    group = components(group.select(F.col("id").alias("a"), F.col("component").alias("b")).union(rest))
 
     named = copies.distinct().join(group.withColumnRenamed("id", "first_id"), "first_id", "left")
     named = named.groupBy("id").agg(F.min(F.coalesce("component", "first_id")).alias("component"))

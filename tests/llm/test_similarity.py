@@ -79,6 +79,30 @@ def test_similar_documents_on_odd_tables(spark):
     assert [r.doc_id for r in kept] == [7]
 
 
+def test_a_large_group_is_not_expanded_into_its_pairs(spark, monkeypatch):
+    rng = random.Random(11)
+    base = [f"w{k}" for k in range(140)]
+    texts = []
+    for _ in range(400):
+        words = list(base)
+        for _ in range(2):
+            words[rng.randrange(len(words))] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    ids = rng.sample(range(10_000), len(texts))
+    compared = []
+    linked = ngram_join._linked
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return linked(pairs, *rest)
+
+    monkeypatch.setattr(ngram_join, "_linked", counted)
+    docs = spark.createDataFrame(list(zip(ids, texts, strict=True)), TEXTS)
+    found = {r.component_id for r in ngram_join.similar_documents(docs).collect()}
+    assert found == {min(ids)}
+    assert compared[-1] < len(texts)
+
+
 def test_full_counts_rule_nothing_out():
     """Two equal points of 200,000 shingles in each group."""
     full = np.full((1, ngram_join.GROUPS), ngram_join.MOST_COUNTED, np.uint16)
