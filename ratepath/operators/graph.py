@@ -212,11 +212,38 @@ def cheapest_simple_paths(edges: DataFrame, source: str, max_hops: int | None) -
 
 def simple_path_counts(edges: DataFrame, source: str, max_hops: int) -> DataFrame:
     """Per node, the number of cycle-free paths of at most ``max_hops`` edges
-    from ``source`` ending there, and the fewest edges among them."""
+    from ``source`` ending there, and the fewest edges among them.
+
+    The paths of ``max_hops`` edges are counted without listing them: all ways
+    to add an edge to a shorter path, less those that lead back onto it."""
+    counts = [F.count(F.lit(1)).alias("n_paths"), F.min("hops").alias("min_hops")]
+    if max_hops < 2:
+        return simple_paths(edges, source, max_hops).groupBy("node").agg(*counts)
+    run = scratch_path(edges.sparkSession, "path-counts")
+    shorter = materialize(simple_paths(edges, source, max_hops - 1), f"{run}/shorter")
+    long = shorter.where(F.col("hops") == max_hops - 1)
+    steps = cheapest_parallel_edges(edges).select(F.col("src").alias("last"), F.col("dst").alias("node"), "n_edges")
+    onward = long.groupBy(F.col("node").alias("last")).agg(F.count(F.lit(1)).alias("ways"))
+    back = long.select(F.col("node").alias("last"), F.explode("path").alias("node")).groupBy("last", "node")
+    added = (
+        onward.join(steps, "last")
+        .select("node", (F.col("ways") * F.col("n_edges")).alias("n"))
+        .unionByName(
+            back.agg(F.count(F.lit(1)).alias("ways"))
+            .join(steps, ["last", "node"])
+            .select("node", (-F.col("ways") * F.col("n_edges")).alias("n"))
+        )
+        .groupBy("node")
+        .agg(F.sum("n").alias("n_paths"))
+        .where("n_paths > 0")
+        .withColumn("min_hops", F.lit(max_hops))
+    )
     return (
-        simple_paths(edges, source, max_hops)
+        shorter.groupBy("node")
+        .agg(*counts)
+        .unionByName(added)
         .groupBy("node")
-        .agg(F.count(F.lit(1)).alias("n_paths"), F.min("hops").alias("min_hops"))
+        .agg(F.sum("n_paths").alias("n_paths"), F.min("min_hops").alias("min_hops"))
     )
 
 
