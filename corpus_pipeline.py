@@ -20,7 +20,7 @@ from ratepath.sources.store import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents without letters or in none of the languages that
     the labelled documents of the corpus are written in."""
-    profiles = language.learn_profiles(docs)
+    profiles = language.learn_profiles(docs, rows_per_language=None)
     return language.in_known_language(docs, profiles, language.lowest_score(docs, profiles))
 
 

@@ -70,10 +70,12 @@ def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return _count(np.concatenate(codes), np.concatenate(counts))
 
 
-def _sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
-    """(lang, text) of about ``rows_per_language`` documents of each language,
-    chosen by a hash of doc_id."""
-    labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
+def _labelled(labelled: DataFrame, rows_per_language: int | None) -> DataFrame:
+    """(lang, text) of all documents with both, or of about
+    ``rows_per_language`` of each language, chosen by a hash of doc_id."""
+    labelled = labelled.where("lang is not null and text is not null")
+    if rows_per_language is None:
+        return labelled.select("lang", "text")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return labelled.select("lang", "text").where("false")
@@ -82,15 +84,16 @@ def _sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
     return labelled.where(draw < share[F.col("lang")]).select("lang", "text")
 
 
-def learn_profiles(labelled: DataFrame, rows_per_language: int = 2000, length: int = PROFILE_LENGTH) -> dict[str, list[int]]:
+def learn_profiles(labelled: DataFrame, rows_per_language: int | None = 2000, length: int = PROFILE_LENGTH) -> dict[str, list[int]]:
     """Profiles from ``labelled`` (doc_id, text, lang), best n-gram first.
 
     About ``rows_per_language`` documents of each language are read, chosen by
-    a hash of doc_id; a language with fewer gives all of its own. Rows without
+    a hash of doc_id; a language with fewer gives all of its own, and with None
+    all of them do. Rows without
     lang or text are left out. The result is bounded by the number of
     languages times ``length``."""
     def grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in (whole[at : at + 500] for whole in frames for at in range(0, len(whole), 500)):
             for lang, texts in frame.groupby("lang")["text"]:
                 found = [gram_counts(t) for t in texts]
                 codes, counts = _count(np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found]))
@@ -98,7 +101,7 @@ def learn_profiles(labelled: DataFrame, rows_per_language: int = 2000, length: i
                     yield pd.DataFrame({"lang": lang, "gram": codes, "n": counts})
 
     counts = (
-        _sample(labelled, rows_per_language)
+        _labelled(labelled, rows_per_language)
         .mapInPandas(grams, "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
@@ -147,15 +150,15 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], length: int = PROF
     ).drop("_language")
 
 
-def lowest_score(labelled: DataFrame, profiles: dict[str, list[int]], rows_per_language: int = 500) -> float:
-    """The least score of texts in the learned languages, from a sample of
-    ``labelled`` (doc_id, text, lang): a little under what nearly all of them
+def lowest_score(labelled: DataFrame, profiles: dict[str, list[int]]) -> float:
+    """The least score of texts in the learned languages, from all rows of
+    ``labelled`` (text, lang): a little under what nearly all of them
     score in their own language. Their first 16, 64 and 256 characters count as
     texts too, so that a corpus of long texts does not set a limit that short
     ones miss. A few wrong labels do not lower it."""
     text = F.col("text")
     starts = F.array(text, *(F.substring(text, 1, n) for n in (16, 64, 256)))
-    pieces = _sample(labelled, rows_per_language).select("lang", F.posexplode(starts).alias("piece", "text"))
+    pieces = _labelled(labelled, None).select("lang", F.posexplode(starts).alias("piece", "text"))
     found = identify(pieces, profiles).where((F.col("lang_pred") == F.col("lang")) & (F.col("lang_pred") != UNKNOWN))
     limits = found.groupBy("lang", "piece").agg(F.percentile_approx("score", STRAY).alias("least"))
     return MARGIN * (limits.agg(F.min("least")).first()[0] or 0.0)

@@ -196,3 +196,13 @@ def test_one_wrong_label_lets_no_other_language_in(spark, texts):
     least = language.lowest_score(docs, profiles)
     other = spark.createDataFrame([(1, "Wczoraj wieczorem padał deszcz"), (2, "The old house")], "doc_id long, text string")
     assert [r.doc_id for r in language.in_known_language(other, profiles, least).collect()] == [2]
+
+
+def test_language_limit_follows_all_labelled_texts(spark):
+    # Made-up texts: the odd ones are in the documents that a draw by id leaves out.
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("profile")), F.lit(1 << 20)) / (1 << 20)
+    ids = spark.range(2000).withColumnRenamed("id", "doc_id").withColumn("odd", (draw > 0.5) & (F.col("doc_id") % 5 == 0))
+    text = F.when(F.col("odd"), "zxq vkj qqx jzv kxz").otherwise("the old house stands near the long river")
+    docs = ids.select("doc_id", text.alias("text"), F.lit("en").alias("lang"))
+    profiles = language.learn_profiles(docs.where("text like 'the%'"))
+    assert language.lowest_score(docs, profiles) < 0.5 * language.lowest_score(docs.where("text like 'the%'"), profiles)
