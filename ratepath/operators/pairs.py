@@ -23,6 +23,7 @@ through a shuffle, only short lists of them.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,8 @@ from ratepath.sources.store import materialize
 PAIR_BLOCK_ROWS = 2048
 # Pair rows that one task brings together by item pair.
 TASK_PAIRS = 1_000_000
+# Rows of the heaviest users that every task holds while pairs are formed.
+SHARED_ROWS = 2_000_000
 
 
 def collapse_copies(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -150,55 +153,84 @@ def per_pair(
     user: str = "user_id",
     item: str = "item_id",
     block_rows: int = PAIR_BLOCK_ROWS,
+    shared_rows: int = SHARED_ROWS,
 ) -> DataFrame:
     """``item_1, item_2`` and the ``aggregates`` over the pair rows that
     :func:`item_pairs` gives for them; ``rows`` and the columns to aggregate
     are the same as there.
 
-    A user's rows are put in order, and each is sent on once, with the list of
-    those after it, to the task of its item. So the item and the user of a pair
-    are not repeated for every pair, and the pairs are formed where they are
-    aggregated. Items that many users rated come last in the order, the most
-    rated one at the very end: the pairs of a popular item lie with the other
-    items, not in one task. A user with more than ``block_rows`` rows is
-    handled by several tasks."""
+    A user's rows are put in order, and each meets those after it in the task of
+    its item, where the pairs are formed and aggregated at once. Items that many
+    users rated come last in the order, the most rated one at the very end: the
+    pairs of a popular item lie with the other items, not in one task.
+
+    The lists of the users with the most rows, up to ``shared_rows`` rows in all,
+    are held by every task, so what is sent for such a user grows with their rows
+    and not with their pairs. Rows of other users are sent with the list of those
+    after them; if such a user has more than ``block_rows`` rows, several tasks
+    send them."""
     spark = rows.sparkSession
     known = rows.where(F.col(user).isNotNull() & F.col(item).isNotNull())
     base = materialize(known.select(user, item, *values, "n"), scratch_path(spark, "pair-rows"))
+    sizes = base.groupBy(user).agg(F.count(F.lit(1)).alias("_size"))
     size = F.col("_size").cast("double")
-    most, pairs = (
-        base.groupBy(user)
-        .agg(F.count(F.lit(1)).alias("_size"))
-        .agg(F.max("_size"), F.sum(size * (size - 1) / 2))
-        .first()
+    # Users by the binary digits of their row counts, those with most rows first.
+    classes = (
+        sizes.groupBy(F.length(F.bin("_size")).alias("digits"))
+        .agg(F.max("_size").alias("most"), F.sum("_size").alias("rows"), F.sum(size * (size - 1) / 2).alias("pairs"))
+        .orderBy(F.desc("digits"))
+        .collect()
+    )
+    parts = max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(sum(c["pairs"] for c in classes) / TASK_PAIRS)
     )
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil((pairs or 0) / TASK_PAIRS))
+    held = itertools.accumulate(c["rows"] for c in classes)
+    shared = sum(1 for total in held if total <= shared_rows)
+    most = classes[shared]["most"] if shared < len(classes) else 0
+    heavy = checkpointed(sizes.where(F.col("_size") > most).select(user))
     popular = base.groupBy(item).agg(F.count(F.lit(1)).alias("_raters")).where(F.col("_raters") > block_rows)
+    popular = checkpointed(popular)
 
     fields = [item, *values, "n"]
     entry = F.struct(F.coalesce("_raters", F.lit(0)).alias("_raters"), *fields)
-    lists = (
-        join_small(base, checkpointed(popular), item, "left")
-        .groupBy(user)
-        .agg(F.sort_array(F.collect_list(entry)).alias("_row"))
-        .select(user, F.size("_row").alias("_size"), *(F.col("_row")[f].alias(f"_all_{f}") for f in fields))
-        .where("_size > 1")
-    )
+
+    def lists(rows: DataFrame) -> DataFrame:
+        return (
+            join_small(rows, popular, item, "left")
+            .repartition(parts, user)
+            .groupBy(user)
+            .agg(F.sort_array(F.collect_list(entry)).alias("_row"))
+            .select(user, F.size("_row").alias("_size"), *(F.col("_row")[f].alias(f"_all_{f}") for f in fields))
+            .where("_size > 1")
+        )
+
+    def each(lists: DataFrame, at: Column, *rest: Column) -> DataFrame:
+        placed = lists.withColumn("_at", F.explode(at)).where("_at + 1 < _size")
+        return placed.select(user, *(F.get(f"_all_{f}", "_at").alias(f"_{f}_l") for f in fields), *rest)
+
+    light = lists(join_small(base, heavy, user, "left_anti"))
     first, last = F.lit(0), F.col("_size") - 1
-    if (most or 0) > block_rows:
+    if most > block_rows:
         blocks = F.sequence(F.lit(0), F.floor(last / block_rows).cast("int"))
-        lists = lists.withColumn("_block", F.explode(blocks)).repartition(parts, user, "_block")
+        light = light.withColumn("_block", F.explode(blocks)).repartition(parts, user, "_block")
         first = F.col("_block") * block_rows
         last = F.least(last, first + (block_rows - 1))
-    each = lists.withColumn("_at", F.explode(F.sequence(first, last))).where("_at + 1 < _size")
-    sent = each.select(
-        user,
-        *(F.get(f"_all_{f}", "_at").alias(f"_{f}_l") for f in fields),
-        *(F.slice(f"_all_{f}", F.col("_at") + 2, F.col("_size")).alias(f"_rest_{f}") for f in fields),
-    ).repartition(parts, f"_{item}_l")
+    after = (F.slice(f"_all_{f}", F.col("_at") + 2, F.col("_size")).alias(f"_rest_{f}") for f in fields)
+    sent = each(light, F.sequence(first, last), F.lit(0).alias("_next"), *after)
+    if shared:
+        whole = materialize(lists(join_small(base, heavy, user, "left_semi")), scratch_path(spark, "shared-lists"))
+        none = (F.lit(None).cast(sent.schema[f"_rest_{f}"].dataType).alias(f"_rest_{f}") for f in fields)
+        own = each(whole, F.sequence(F.lit(0), F.col("_size") - 1), (F.col("_at") + 1).alias("_next"), *none)
+        sent = (own if most < 2 else sent.unionByName(own)).repartition(parts, f"_{item}_l")
+        sent = sent.join(F.broadcast(whole.drop("_size")), user, "left").withColumns(
+            {f"_rest_{f}": F.coalesce(f"_rest_{f}", f"_all_{f}") for f in fields}
+        )
+    else:
+        sent = sent.repartition(parts, f"_{item}_l")
     own = [user, *(f"_{f}_l" for f in fields)]
-    met = sent.select(*own, *(f"_rest_{f}" for f in fields[1:]), F.posexplode(f"_rest_{item}").alias("_at", f"_{item}_r"))
-    met = met.select(*own, f"_{item}_r", *(F.get(f"_rest_{f}", "_at").alias(f"_{f}_r") for f in fields[1:]))
+    others = F.sequence("_next", F.size(f"_rest_{item}") - 1)
+    met = sent.select(*own, *(f"_rest_{f}" for f in fields), F.explode(others).alias("_at"))
+    met = met.select(*own, *(F.get(f"_rest_{f}", "_at").alias(f"_{f}_r") for f in fields))
 
     left, right = F.col(f"_{item}_l"), F.col(f"_{item}_r")
     oriented = met.where(left != right).select(
