@@ -25,7 +25,7 @@ def test_pairs_are_counted_once(spark, block_rows, shared_rows):
     assert got == Counter((a[1], b[1], a[0], a[2], b[2]) for a, b in combinations(sorted(ROWS), 2) if a[0] == b[0])
 
 
-@pytest.mark.parametrize("job", [co_ratings.co_ratings, similarity.item_cosine_similarity])
+@pytest.mark.parametrize("job", [co_ratings.co_ratings, co_ratings.item_pair_lift, similarity.item_cosine_similarity])
 def test_pair_rows_are_not_shuffled(spark, job):
     times = "timestamp_ntz '2020-01-01' AS rated_at", "timestamp_ntz '2020-01-01' AS loaded_at"
     rows = spark.createDataFrame(ROWS, "user_id string, item_id string, rating int").selectExpr("*", *times)
